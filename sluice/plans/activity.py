@@ -21,7 +21,10 @@ from sluice.operators.pages import (
     page_outcomes,
     walk_failures,
 )
+from sluice.operators.keyset import keyset_pages
+from sluice.operators.pages import latest_versions
 from sluice.operators.requests import final_attempts
+from sluice.plans.reports import activity_records
 from sluice.sources.archive import Archive, distinct_rows, with_doc
 
 
@@ -216,3 +219,22 @@ def lost_activity_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     known = recs.groupBy("lead_id", "id").agg(F.min("created").alias("created"))
     expected = complete.join(known, "lead_id").where(F.col("created") <= F.col("started_at"))
     return expected.join(seen, ["run_id", "lead_id", "id"], "left_anti").select("run_id", "lead_id", "id")
+
+
+KEYSET_PAGE_SIZE = 20
+
+
+def keyset_page(spark: SparkSession, folder: str) -> DataFrame:
+    """Every lead's known history paged newest first with a strict time cursor, 20 per page.
+
+    Records that tie with a page's last time and did not fit on it get no
+    page: they are the records the API's strict cursor skips.
+    """
+    recs = activity_records(Archive(spark, folder).activity).select(
+        J.text("el", "id").alias("id"), "response_id", "received_at",
+        backfilled_lead("el", "requested_lead_id").alias("lead_id"),
+        parse_instant(cursor_text("el")).alias("t"),
+    ).where(F.col("id").isNotNull())
+    history = latest_versions(recs, "id").where(F.col("lead_id").isNotNull() & F.col("t").isNotNull())
+    paged = keyset_pages(history.select("lead_id", "id", "t"), "lead_id", "t", "id", KEYSET_PAGE_SIZE)
+    return paged.select("lead_id", "id", "t", "page_no", "rank")

@@ -17,6 +17,7 @@ from sluice.functions.time import monday_of, parse_instant, utc_date, utc_hour
 from sluice.operators.arguments import resolve_arguments, valid_runs
 from sluice.operators.leads import lead_hits, search_hits, selected_leads
 from sluice.operators.pages import backfilled_lead, landed_pages, latest_versions, page_outcomes, walk_failures
+from sluice.operators.ranking import rank_within
 from sluice.operators.requests import final_attempts, is_retryable, nominal_backoff
 from sluice.plans.search import search_outcomes, window_lead_ids
 from sluice.sources.archive import Archive, distinct_rows, with_doc
@@ -91,10 +92,11 @@ def lead_status_history(spark: SparkSession, folder: str) -> DataFrame:
         "old_status": F.coalesce(J.text("el", "old_status_label"), J.text("el", "old_status")),
         "new_status": F.coalesce(J.text("el", "new_status_label"), J.text("el", "new_status")),
     }).where((F.col("_type") == "LeadStatusChange") & F.col("lead_id").isNotNull() & F.col("at").isNotNull())
-    w = Window.partitionBy("lead_id")
-    seq = F.row_number().over(w.orderBy("at", "id"))
-    return acts.select("lead_id", "id", "at", "old_status", "new_status", seq.cast("int").alias("seq")).withColumn(
-        "is_last", F.col("seq") == F.max("seq").over(w)
+    ranked = rank_within(acts.select("lead_id", "id", "at", "old_status", "new_status"), ["lead_id"], [F.col("at"), F.col("id")])
+    last = ranked.groupBy("lead_id").agg(F.max("pos").alias("_last"))
+    return ranked.join(last, "lead_id").select(
+        "lead_id", "id", "at", "old_status", "new_status",
+        (F.col("pos") + 1).cast("int").alias("seq"), (F.col("pos") == F.col("_last")).alias("is_last"),
     )
 
 
