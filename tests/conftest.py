@@ -21,8 +21,13 @@ def data_dir() -> str:
     return folder
 
 
+REPO_ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
+    # Python workers of a local session inherit this, so they can import the package and the tests.
+    os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (REPO_ROOT, os.environ.get("PYTHONPATH")) if p)
     builder = (
         SparkSession.builder.master("local[4]")
         .appName("sluice-tests")
