@@ -35,15 +35,6 @@ def cursor_source(el: Column | str) -> Column:
     )
 
 
-def activity_pages(activity_log: DataFrame) -> DataFrame:
-    """Distinct response rows with the parsed body as ``doc`` (status 200 only).
-
-    Copies of a row collapse here; the body is parsed before the dedup so
-    the shuffle carries the compact VARIANT, not the text.
-    """
-    return distinct_rows(with_doc(activity_log))
-
-
 def page_facts(pages: DataFrame) -> DataFrame:
     """Per response: record count, ``has_more`` and the cursor the page yields.
 
@@ -69,8 +60,12 @@ def page_facts(pages: DataFrame) -> DataFrame:
 
 
 def page_outcomes(activity_log: DataFrame) -> DataFrame:
-    """One row per (run_id, lead_id, page_no): the final attempt and its page facts."""
-    facts = page_facts(activity_pages(activity_log.drop("received_at")))
+    """One row per (run_id, lead_id, page_no): the final attempt and its page facts.
+
+    Copies of a log row are identical, so taking the greatest attempt needs
+    no deduplication first; the facts are narrow before anything shuffles.
+    """
+    facts = page_facts(with_doc(activity_log.drop("received_at")))
     return final_attempts(facts, PAGE_KEY)
 
 

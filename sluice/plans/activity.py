@@ -14,7 +14,6 @@ from sluice.functions import json as J
 from sluice.functions.time import parse_instant
 from sluice.operators.pages import (
     WALK_KEY,
-    activity_pages,
     backfilled_lead,
     cursor_source,
     cursor_text,
@@ -76,26 +75,38 @@ def backfill_parent_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _page_cursors(activity_log: DataFrame) -> DataFrame:
-    """Distinct status-200 responses with their data array and cursor facts."""
-    pages = activity_pages(activity_log.select(
+    """Distinct status-200 responses with their cursor facts.
+
+    The facts, including ``tied`` (records sharing the last record's time
+    text, computed only for pages with more to come), are derived from the
+    body before copies are dropped, so the dedup shuffle carries no bodies.
+    """
+    pages = with_doc(activity_log.select(
         "response_id", "run_id", "lead_id", "page_no", "status", "before_cursor", "body",
     )).where("ok")
     data = J.elements("doc")
     last = F.element_at(data, -1)
-    return pages.select(
+    hm = J.field("doc", "has_more")
+    more = F.coalesce((F.schema_of_variant(hm) == "BOOLEAN") & F.try_variant_get(hm, "$", "boolean"), F.lit(False))
+    facts = pages.select(
         "response_id", "run_id", "lead_id", "page_no", "before_cursor",
         F.coalesce(F.size(data), F.lit(0)).alias("n"),
         F.when(F.size(data) > 0, cursor_text(last)).alias("cursor"),
         F.when(F.size(data) > 0, cursor_source(last)).alias("source"),
         F.when(F.size(data) > 0, J.text(last, "id")).alias("last_record_id"),
-        J.field("doc", "has_more").alias("has_more_v"),
-        data.alias("data"),
+        more.alias("has_more"),
+        data.alias("_data"),
+    )
+    tied = F.when(
+        F.col("has_more") & F.col("cursor").isNotNull(),
+        F.size(F.filter("_data", lambda x: cursor_text(x) == F.col("cursor"))),
     )
+    return distinct_rows(facts.withColumn("tied", tied.cast("int")).drop("_data"))
 
 
 def next_cursor(spark: SparkSession, folder: str) -> DataFrame:
     """Each page's next cursor from its last record, checked against what the next request sent."""
-    pages = _page_cursors(Archive(spark, folder).activity).drop("data", "has_more_v")
+    pages = _page_cursors(Archive(spark, folder).activity)
     sent = pages.select(
         "run_id", "lead_id", (F.col("page_no") - 1).alias("page_no"), F.col("before_cursor").alias("sent_next"),
     ).groupBy("run_id", "lead_id", "page_no").agg(F.max("sent_next").alias("sent_next"))
@@ -111,7 +122,7 @@ def next_cursor(spark: SparkSession, folder: str) -> DataFrame:
 
 def cursor_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Walks that had no usable cursor and restarted from the first page."""
-    pages = _page_cursors(Archive(spark, folder).activity).drop("data", "has_more_v")
+    pages = _page_cursors(Archive(spark, folder).activity)
     prev = pages.select(
         "run_id", "lead_id", (F.col("page_no") + 1).alias("page_no"),
         F.col("before_cursor").alias("prev_cursor"), F.col("last_record_id").alias("prev_last_id"),
@@ -132,14 +143,7 @@ def cursor_errors(spark: SparkSession, folder: str) -> DataFrame:
 def page_boundary_ties(spark: SparkSession, folder: str) -> DataFrame:
     """Pages that end on a time shared by other records, where the strict cursor may skip records."""
     pages = _page_cursors(Archive(spark, folder).activity)
-    hm = F.col("has_more_v")
-    has_more = (F.schema_of_variant(hm) == "BOOLEAN") & F.try_variant_get(hm, "$", "boolean")
-    tied = F.size(F.filter("data", lambda x: cursor_text(x) == F.col("cursor")))
-    return (
-        pages.where(F.coalesce(has_more, F.lit(False)) & F.col("cursor").isNotNull())
-        .select("response_id", "run_id", "lead_id", "page_no", "cursor", tied.cast("int").alias("tied"))
-        .where(F.col("tied") >= 2)
-    )
+    return pages.where(F.col("tied") >= 2).select("response_id", "run_id", "lead_id", "page_no", "cursor", "tied")
 
 
 def failed_leads(spark: SparkSession, folder: str) -> DataFrame:
@@ -230,8 +234,8 @@ def keyset_page(spark: SparkSession, folder: str) -> DataFrame:
     Records that tie with a page's last time and did not fit on it get no
     page: they are the records the API's strict cursor skips.
     """
-    recs = activity_records(Archive(spark, folder).activity).select(
-        J.text("el", "id").alias("id"), "response_id", "received_at",
+    recs = activity_records(
+        Archive(spark, folder).activity, J.text("el", "id").alias("id"), "received_at",
         backfilled_lead("el", "requested_lead_id").alias("lead_id"),
         parse_instant(cursor_text("el")).alias("t"),
     ).where(F.col("id").isNotNull())

@@ -167,8 +167,8 @@ def ingest_run_leads(spark: SparkSession, folder: str) -> DataFrame:
 def stamp_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Each activity record stamped with its run's ingestion time and date."""
     a = Archive(spark, folder)
-    recs = activity_records(a.activity).select(
-        "response_id", "pos", "run_id",
+    recs = activity_records(
+        a.activity, "run_id",
         F.when(J.has_key("el", "ingest_date"), J.text("el", "ingest_date")).alias("source_stamp"),
     )
     runs = a.runs.select("run_id", "started_at")
@@ -206,7 +206,7 @@ def land_bounded(spark: SparkSession, folder: str) -> DataFrame:
     a = Archive(spark, folder)
     runs = valid_runs(a.runs).select("run_id", "started_at")
     root = fresh_folder(spark, "land_bounded")
-    acts = activity_records(a.activity).select("run_id", "response_id", "pos", J.text("el", "id").alias("id"))
+    acts = activity_records(a.activity, "run_id", J.text("el", "id").alias("id"))
     leads = a.detail.where("status = 200").select("run_id", "response_id", "lead_id")
     outs = []
     for dataset, df in (("activities", acts), ("leads", leads)):
@@ -250,8 +250,8 @@ RESUMABLE_SCHEMA = T.StructType([
 def resumable_rows(a: Archive) -> DataFrame:
     """Activity rows of valid runs, one per element of their distinct status-200 pages."""
     valid = valid_runs(a.runs).select("run_id")
-    recs = activity_records(a.activity).join(valid, "run_id", "left_semi")
-    return recs.select("run_id", "response_id", J.text("el", "id").alias("id"))
+    recs = activity_records(a.activity, "run_id", J.text("el", "id").alias("id")).join(valid, "run_id", "left_semi")
+    return recs.select("run_id", "response_id", "id")
 
 
 def resume_stopped_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -312,16 +312,16 @@ def _combine_activities(current: DataFrame, fresh: DataFrame) -> DataFrame:
     )
 
 
+UPSERT_ACTIVITY_FIELDS = ("id", "lead_id", "_type", "activity_at", "date_updated")
+
+
 def upsert_activity_batch(spark: SparkSession, root: str, batch: DataFrame) -> DataFrame:
-    """Merge a batch of activity records (VARIANT ``el`` with response context) into the current table."""
-    rows = batch.select(
-        "response_id", "run_id", "received_at",
-        J.text("el", "id").alias("id"),
-        F.col("lead_id"),
-        J.text("el", "_type").alias("_type"),
-        J.text("el", "activity_at").alias("activity_at"),
-        J.text("el", "date_updated").alias("date_updated"),
-    ).where(F.col("id").isNotNull())
+    """Merge a batch of activity rows into the current table keyed by id.
+
+    The batch has response_id, run_id, received_at and the text fields
+    id, lead_id, _type, activity_at, date_updated; rows without an id are ignored.
+    """
+    rows = batch.select("response_id", "run_id", "received_at", *UPSERT_ACTIVITY_FIELDS).where(F.col("id").isNotNull())
     return M.merge(spark, root, rows, UPSERT_ACTIVITY_SCHEMA, _combine_activities)
 
 
@@ -329,7 +329,14 @@ def upsert_activities(spark: SparkSession, folder: str) -> DataFrame:
     """Every run's activities merged into one current table keyed by id, merged twice to show idempotence."""
     a = Archive(spark, folder)
     root = fresh_folder(spark, "upsert_activities")
-    batch = activity_records(a.activity).withColumn("lead_id", backfilled_lead("el", "requested_lead_id"))
+    batch = activity_records(
+        a.activity, "run_id", "received_at",
+        J.text("el", "id").alias("id"),
+        backfilled_lead("el", "requested_lead_id").alias("lead_id"),
+        J.text("el", "_type").alias("_type"),
+        J.text("el", "activity_at").alias("activity_at"),
+        J.text("el", "date_updated").alias("date_updated"),
+    )
     upsert_activity_batch(spark, root, batch)
     table = upsert_activity_batch(spark, root, batch)
     return table.drop("w_received_at", "w_response_id")

@@ -23,31 +23,43 @@ from sluice.plans.search import search_outcomes, window_lead_ids
 from sluice.sources.archive import Archive, distinct_rows, with_doc
 
 
-def activity_records(activity_log: DataFrame) -> DataFrame:
-    """Status-200 page elements with response context; copies of a response counted once.
+def raw_activity_records(activity_log: DataFrame) -> DataFrame:
+    """Status-200 page elements with response context, copies of a response not yet removed.
 
     Columns: response_id, run_id, requested_lead_id, page_no, before_cursor,
     received_at, pos, el (VARIANT).
     """
-    pages = distinct_rows(with_doc(activity_log.select(
+    pages = with_doc(activity_log.select(
         "response_id", "run_id", "lead_id", "page_no", "status", "before_cursor", "received_at", "body",
-    )).where("ok"))
+    )).where("ok")
     return pages.select(
         "response_id", "run_id", F.col("lead_id").alias("requested_lead_id"), "page_no",
         "before_cursor", "received_at", F.posexplode(J.elements("doc")).alias("pos", "el"),
     )
 
 
+def activity_records(activity_log: DataFrame, *cols) -> DataFrame:
+    """Status-200 page elements projected to ``cols``; copies of a response counted once.
+
+    ``cols`` are column names of ``raw_activity_records`` or expressions over
+    ``el``; ``response_id`` and ``pos`` are always kept. The copies are
+    dropped after the projection, so the shuffle carries only these narrow
+    columns, never the records themselves.
+    """
+    out = raw_activity_records(activity_log).select("response_id", "pos", *cols)
+    return distinct_rows(out, ["response_id", "pos"])
+
+
 def current_activities(activity_log: DataFrame, fields: dict) -> DataFrame:
     """Latest version of every activity id, with the given projections of its record.
 
     ``fields`` maps output names to column expressions over ``el`` and the
     response columns; only those narrow columns reach the shuffle.
     """
-    recs = activity_records(activity_log).select(
-        J.text("el", "id").alias("id"), "response_id", "run_id", "received_at",
+    recs = activity_records(
+        activity_log, J.text("el", "id").alias("id"), "run_id", "received_at",
         *[expr.alias(name) for name, expr in fields.items()],
-    ).where(F.col("id").isNotNull())
+    ).drop("pos").where(F.col("id").isNotNull())
     return latest_versions(recs, "id")
 
 
@@ -122,8 +134,8 @@ def call_minutes_per_user(spark: SparkSession, folder: str) -> DataFrame:
 def late_and_future_activities(spark: SparkSession, folder: str) -> DataFrame:
     """Landed records logged long after they happened, dated after the run, or far older than it."""
     a = Archive(spark, folder)
-    recs = activity_records(a.activity).select(
-        "run_id", "response_id", "pos", J.text("el", "id").alias("id"),
+    recs = activity_records(
+        a.activity, "run_id", J.text("el", "id").alias("id"),
         parse_instant(J.text("el", "activity_at")).alias("at"),
         parse_instant(J.text("el", "date_created")).alias("created"),
     ).where(F.col("at").isNotNull())
@@ -141,8 +153,8 @@ def late_and_future_activities(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_landings(spark: SparkSession, folder: str) -> DataFrame:
     """Activities landed by more than one run: reruns and overlapping windows append them again."""
-    recs = activity_records(Archive(spark, folder).activity).select(
-        J.text("el", "id").alias("id"), "run_id", "requested_lead_id",
+    recs = activity_records(
+        Archive(spark, folder).activity, J.text("el", "id").alias("id"), "run_id", "requested_lead_id",
     ).where(F.col("id").isNotNull())
     return (
         recs.groupBy("id")
@@ -161,8 +173,10 @@ def largest_lead_histories(spark: SparkSession, folder: str, top: int = 20) -> D
     """The leads with the most distinct activities: the stragglers of any per-lead work."""
     pages = distinct_rows(with_doc(Archive(spark, folder).activity.select(
         "response_id", "run_id", "lead_id", "page_no", "status", "body",
-    )).where("ok"))
-    ids = pages.select("lead_id", F.explode(F.transform(J.elements("doc"), lambda e: J.text(e, "id"))).alias("id"))
+    )).where("ok").select(
+        "response_id", "run_id", "lead_id", "page_no", F.transform(J.elements("doc"), lambda e: J.text(e, "id")).alias("ids"),
+    ))
+    ids = pages.select("lead_id", F.explode("ids").alias("id"))
     acts = ids.where(F.col("id").isNotNull()).groupBy("lead_id").agg(F.countDistinct("id").alias("n_activities"))
     shape = pages.groupBy("lead_id").agg(
         F.countDistinct("run_id", "page_no").alias("n_pages"), F.countDistinct("run_id").alias("n_runs"),
@@ -223,10 +237,11 @@ def api_request_budget(spark: SparkSession, folder: str) -> DataFrame:
         F.countDistinct("endpoint", "request_key", F.coalesce("page_no", F.lit(-1))).alias("requests"),
         F.countDistinct(F.when(F.col("endpoint") != "activity", F.struct("endpoint", "request_key", "page_no"))).alias("fixed"),
     )
-    pages = distinct_rows(with_doc(a.activity.select("response_id", "run_id", "lead_id", "status", "body")))
-    per_lead = pages.groupBy("run_id", "lead_id").agg(
-        F.sum(F.when(F.col("ok"), F.coalesce(F.size(J.elements("doc")), F.lit(0))).otherwise(0)).alias("r")
-    )
+    pages = distinct_rows(with_doc(a.activity.select("response_id", "run_id", "lead_id", "status", "body")).select(
+        "response_id", "run_id", "lead_id",
+        F.when(F.col("ok"), F.coalesce(F.size(J.elements("doc")), F.lit(0))).otherwise(0).alias("n"),
+    ))
+    per_lead = pages.groupBy("run_id", "lead_id").agg(F.sum("n").alias("r"))
     sizes = resolve_arguments(a.runs).select("run_id", "activity_page_size")
     need = (
         per_lead.join(sizes, "run_id", "left")
@@ -247,8 +262,11 @@ def run_counts(spark: SparkSession, folder: str) -> DataFrame:
     leads = selected_leads(a.search, a.runs).groupBy("run_id").agg(F.count(F.lit(1)).alias("unique_leads"))
     pages = landed_pages(distinct_rows(with_doc(a.activity.select(
         "response_id", "run_id", "lead_id", "page_no", "status", "before_cursor", "body",
-    ))))
-    acts = pages.groupBy("run_id").agg(F.sum(F.coalesce(F.size(J.elements("doc")), F.lit(0))).alias("activities_written"))
+    )).select(
+        "response_id", "run_id", "lead_id", "page_no", "before_cursor", "ok",
+        F.coalesce(F.size(J.elements("doc")), F.lit(0)).alias("n"),
+    )))
+    acts = pages.groupBy("run_id").agg(F.sum("n").alias("activities_written"))
     dets = a.detail.where("status = 200").groupBy("run_id").agg(F.count(F.lit(1)).alias("leads_written"))
     wide = runs.join(leads, "run_id", "left").join(acts, "run_id", "left").join(dets, "run_id", "left")
     metrics = ["unique_leads", "activities_written", "leads_written"]
@@ -270,9 +288,11 @@ def run_report(spark: SparkSession, folder: str) -> DataFrame:
     leads = lead_hits(search_hits(a.search)).groupBy("run_id").agg(F.countDistinct("lead_id").alias("unique_leads"))
     pages = distinct_rows(with_doc(a.activity.select(
         "response_id", "run_id", "lead_id", "page_no", "status", "before_cursor", "body",
-    )).where("ok"))
+    )).where("ok").select(
+        "response_id", "run_id", "page_no", "before_cursor", F.coalesce(F.size(J.elements("doc")), F.lit(0)).alias("n"),
+    ))
     kept = pages.where(~((F.col("page_no") > 0) & F.col("before_cursor").isNull()))
-    rows = kept.groupBy("run_id").agg(F.sum(F.coalesce(F.size(J.elements("doc")), F.lit(0))).alias("activity_rows"))
+    rows = kept.groupBy("run_id").agg(F.sum("n").alias("activity_rows"))
     dets = a.detail.where("status = 200").groupBy("run_id").agg(F.countDistinct("lead_id").alias("detail_rows"))
     fails = walk_failures(page_outcomes(a.activity)).groupBy("run_id").agg(F.countDistinct("lead_id").alias("failed_leads"))
     cols = ["search_pages", "unique_leads", "activity_rows", "detail_rows", "failed_leads", "truncated_days"]
@@ -286,7 +306,8 @@ def landed_partition_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, runs and distinct ids per dataset, output format and ingest date."""
     a = Archive(spark, folder)
     runs = valid_runs(a.runs).select("run_id", F.col("effective_format").alias("output_format"), utc_date("started_at").alias("ingest_date"))
-    acts = activity_records(a.activity).select("run_id", J.text("el", "id").alias("id"), F.lit("activities").alias("dataset"))
+    acts = activity_records(a.activity, "run_id", J.text("el", "id").alias("id")).select(
+        "run_id", "id", F.lit("activities").alias("dataset"))
     leads = a.detail.where("status = 200").select("run_id", F.col("lead_id").alias("id"), F.lit("leads").alias("dataset"))
     return (
         acts.unionByName(leads).join(runs, "run_id")
@@ -297,10 +318,10 @@ def landed_partition_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def known_activities(activity_log: DataFrame) -> DataFrame:
     """Distinct (lead_id, id) pairs from every fetch; lead_id backfilled from the request when absent."""
-    recs = activity_records(activity_log).select(
-        backfilled_lead("el", "requested_lead_id").alias("lead_id"), J.text("el", "id").alias("id"),
+    recs = activity_records(
+        activity_log, backfilled_lead("el", "requested_lead_id").alias("lead_id"), J.text("el", "id").alias("id"),
     ).where(F.col("id").isNotNull())
-    return recs.distinct()
+    return recs.select("lead_id", "id").distinct()
 
 
 def activities_of_leads(spark: SparkSession, folder: str) -> DataFrame:
