@@ -8,23 +8,30 @@ falls back to the start of the default window (the day before it started).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.time import utc_date, utc_midnight
 from sluice.operators.arguments import resolve_arguments
+from sluice.operators.ranking import rank_within
 from sluice.sources.archive import Archive
 
 
 def event_cursors(runs: DataFrame) -> DataFrame:
-    """Event-mode runs with the cursor they resume from and the one they save."""
+    """Event-mode runs with the cursor they resume from and the one they save.
+
+    One organisation runs far more often than the others, so the previous
+    run is found by position (``rank_within``) and an equi-join on
+    (org_id, position - 1) instead of a window over the organisation.
+    """
     events = resolve_arguments(runs).where(F.col("valid") & (F.lower(F.trim("mode")) == "event"))
-    prev = F.lag("started_at").over(Window.partitionBy("org_id").orderBy("started_at", "run_id"))
+    ranked = rank_within(events.select("run_id", "org_id", "started_at"), ["org_id"], [F.col("started_at"), F.col("run_id")])
+    prev = ranked.select("org_id", (F.col("pos") + 1).alias("pos"), F.col("started_at").alias("prev_started_at"))
     fallback = utc_midnight(F.date_sub(utc_date("started_at"), 1))
-    return events.select(
+    return ranked.join(prev, ["org_id", "pos"], "left").select(
         "run_id", "org_id", "started_at",
-        F.coalesce(prev, fallback).alias("cursor_from"),
-        prev.isNull().alias("first_event_run"),
+        F.coalesce("prev_started_at", fallback).alias("cursor_from"),
+        F.col("prev_started_at").isNull().alias("first_event_run"),
         F.col("started_at").alias("cursor_to"),
     )
 

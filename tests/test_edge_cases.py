@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from sluice.plans import activity, landing, reports, search
+from sluice.plans import activity, landing, modes, reports, search
 from tests.archive_builder import T0, build, page, run
 
 DAY = dt.date(2026, 3, 10)
@@ -124,3 +124,12 @@ def test_upsert_is_idempotent_and_resume_lands_once(spark, data_dir):
     resumed = landing.resume_stopped_ingest(spark, folder)
     plain = landing.resumable_rows(landing.Archive(spark, folder))
     assert sorted(map(tuple, resumed.drop("complete").collect())) == sorted(map(tuple, plain.collect()))
+
+
+def test_event_mode_cursor_is_previous_event_run(spark):
+    t1, t2, t3 = T0, T0 + dt.timedelta(days=1), T0 + dt.timedelta(days=2)
+    runs = [run(1, started_at=t1, mode="event"), run(2, started_at=t2, mode="window"),
+            run(3, started_at=t3, mode="event"), run(4, org_id="org_b", started_at=t2, mode="event")]
+    folder = build(spark, ingest_runs=runs)
+    got = {r.run_id: (r.cursor_from, r.first_event_run) for r in modes.event_mode_ingest(spark, folder).collect()}
+    assert got == {1: (dt.datetime(2026, 3, 10), True), 3: (t1, False), 4: (dt.datetime(2026, 3, 11), True)}
