@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,9 +32,8 @@ from sluice.session import ship_package, written
 
 WINDOW = 400
 GRAM = 128
-BUCKETS = 1024
 _RUN_BYTES = 1 << 18
-_HELD = 1 << 20
+_HELD = 1 << 21
 
 _U = np.uint64
 _SPANS = "array<struct<start:int,end:int>>"
@@ -117,12 +117,34 @@ def _all_runs(keyed: DataFrame, window: int, gram: int) -> DataFrame:
 
 
 _WINDOW_ROW = np.dtype([("name", "<u8"), ("key", "<i8"), ("at", "<i4"), ("settled", "?")])
-
-
-def _packed(rows: np.ndarray, by: np.ndarray, kind: int):
-    """Rows as one byte string for each of ``BUCKETS`` by a hash."""
-    bucket = (mix(by.astype(_U)) % _U(BUCKETS)).astype(np.int64)
-    order = np.argsort(bucket, kind="stable")
+_SPAN_ROW = np.dtype([("key", "<i8"), ("at", "<i4"), ("end", "<i4")])
+
+
+def _joined(rows: np.ndarray) -> np.ndarray:
+    """Spans of the same key joined where they overlap or touch."""
+    if not len(rows):
+        return rows
+    rows = rows[np.lexsort((rows["at"], rows["key"]))]
+    # Each key gets its own stretch of one long line.
+    shift = np.cumsum(np.append(0, rows["key"][1:] != rows["key"][:-1])) << 32
+    reach = np.maximum.accumulate(rows["end"] + shift)
+    first = np.flatnonzero(np.append(True, (rows["at"] + shift)[1:] > reach[:-1]))
+    out = rows[first]
+    last = np.append(first[1:], len(rows)) - 1
+    out["end"] = reach[last] - shift[last]
+    return out
+
+
+def _spans(windows: np.ndarray, window: int) -> np.ndarray:
+    out = np.zeros(len(windows), _SPAN_ROW)
+    out["key"], out["at"], out["end"] = windows["key"], windows["at"], windows["at"] + window
+    return _joined(out)
+
+
+def _packed(rows: np.ndarray, by: np.ndarray, kind: int, buckets: int):
+    """Rows as one byte string for each of ``buckets`` by a hash; neighbours in a text stay together and compress well."""
+    bucket = (mix(by.astype(_U)) % _U(buckets)).astype(np.int64)
+    order = np.lexsort((rows["at"], rows["key"], bucket))
     cut, first = np.unique(bucket[order], return_index=True)
     parts = [p.tobytes() for p in np.split(rows[order], first[1:])] if len(rows) else []
     return pa.RecordBatch.from_arrays([pa.array([kind] * len(parts), pa.int32()), pa.array(cut), pa.array(parts, pa.binary())], ["kind", "bucket", "rows"])
@@ -139,6 +161,7 @@ def _compare(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     one = rows[first]
     # Once a name is known to repeat, the row that goes on only stands for it.
     one["settled"] |= many
+    one["key"][one["settled"]] = one["at"][one["settled"]] = 0
     return one, found
 
 
@@ -150,6 +173,9 @@ def _split_windows(open_runs: DataFrame, keyed: DataFrame, window: int, gram: in
     """
     schema = "kind int, bucket bigint, rows binary"
     ranges = open_runs.groupBy("key").agg(F.collect_list(F.struct("first", "size", "settled")).alias("runs"))
+    # Few rows of a text would share a bucket if there were many more buckets than tasks, and pack badly.
+    buckets = 2 * int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    text_at, runs_at = keyed.columns.index("text"), len(keyed.columns)
 
     def expand(batches):
         held: list[np.ndarray] = []
@@ -157,12 +183,13 @@ def _split_windows(open_runs: DataFrame, keyed: DataFrame, window: int, gram: in
         def flush():
             one, found = _compare(np.concatenate(held))
             held.clear()
-            yield _packed(found, found["key"], 0)
-            yield _packed(one, one["name"], 1)
+            spans = _spans(found, window)
+            yield _packed(spans, spans["key"], 0, buckets)
+            yield _packed(one, one["name"], 1, buckets)
 
         for batch in batches:
-            runs = batch.column(2)
-            for texts in text_runs(batch.column(1), _RUN_BYTES):
+            runs = batch.column(runs_at)
+            for texts in text_runs(batch.column(text_at), _RUN_BYTES):
                 _, of_window = names(texts.data, window, gram)
                 own = runs.slice(texts.first, len(texts))
                 n = np.diff(own.offsets.to_numpy())
@@ -179,26 +206,27 @@ def _split_windows(open_runs: DataFrame, keyed: DataFrame, window: int, gram: in
         if held:
             yield from flush()
 
-    def gathered(batches) -> np.ndarray:
-        parts = [np.frombuffer(r.as_buffer(), _WINDOW_ROW) for batch in batches for r in batch.column(2)]
-        return np.concatenate(parts) if parts else np.zeros(0, _WINDOW_ROW)
+    def gathered(rows: list[pa.Array], kind: np.dtype) -> np.ndarray:
+        parts = [np.frombuffer(r.as_buffer(), kind) for column in rows for r in column]
+        return np.concatenate(parts) if parts else np.zeros(0, kind)
 
     def compare(batches):
-        _, found = _compare(gathered(batches))
-        yield _packed(found, found["key"], 0)
+        names_of = []
+        for batch in batches:
+            is_name = pc.equal(batch.column(0), 1)
+            yield batch.filter(pc.invert(is_name))
+            names_of.append(batch.filter(is_name).column(2))
+        _, found = _compare(gathered(names_of, _WINDOW_ROW))
+        spans = _spans(found, window)
+        yield _packed(spans, spans["key"], 0, buckets)
 
     def join(batches):
-        rows = gathered(batches)
-        rows = rows[np.lexsort((rows["at"], rows["key"]))]
-        new = np.ones(len(rows), bool)
-        new[1:] = (rows["key"][1:] != rows["key"][:-1]) | (rows["at"][1:] > rows["at"][:-1] + 1)
-        first = np.flatnonzero(new)
-        last = np.append(first[1:], len(rows))[: len(first)] - 1
-        yield pa.RecordBatch.from_arrays([pa.array(rows["key"][first]), pa.array(rows["at"][first]), pa.array(rows["at"][last] + np.int32(window))], ["key", "start", "end"])
+        rows = _joined(gathered([batch.column(2) for batch in batches], _SPAN_ROW))
+        yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(rows[k])) for k in ("key", "at", "end")], ["key", "start", "end"])
 
-    windows = written(keyed.join(ranges, "key").select("key", "text", "runs").mapInArrow(expand, schema), "windows")
-    across = windows.where("kind = 1").repartition("bucket").mapInArrow(compare, schema)
-    return windows.where("kind = 0").union(across).repartition("bucket").mapInArrow(join, "key bigint, start int, end int")
+    windows = keyed.join(ranges, "key").mapInArrow(expand, schema)
+    found = windows.repartition("bucket").mapInArrow(compare, schema)
+    return found.repartition("bucket").mapInArrow(join, "key bigint, start int, end int")
 
 
 def cut_repeats(documents: DataFrame, window: int = WINDOW, gram: int = GRAM) -> DataFrame:
@@ -207,18 +235,21 @@ def cut_repeats(documents: DataFrame, window: int = WINDOW, gram: int = GRAM) ->
     Parts don't touch each other; the end is exclusive. Matches never cross
     documents. Of a passage no copy stays, so rows with the same text of at
     least a window's length lose all of it. Null texts count as empty, texts shorter
-    than the window stay whole. Columns of the two names are replaced.
+    than the window stay whole. Columns of the two names, and one named ``key``, are
+    left out.
     """
     ship_package(documents.sparkSession)
-    keep = [c for c in documents.columns if c.lower() not in ("removed", "kept", "text_key")]
+    keep = [c for c in documents.columns if c.lower() not in ("removed", "kept", "key")]
     # Rows with equal ids and texts share a key, and then share all their repeats.
     key = F.xxhash64(*[F.col(c) for c in keep if c in ("doc_id", "text")]).alias("key")
-    keyed = documents.select(key, "text").where(F.octet_length("text") >= window)
-    runs = written(_all_runs(keyed, window, gram), "runs")
+    # Texts are joined twice by this key, with the same columns, so that Spark shuffles them once.
+    keyed = documents.select(key, *keep)
+    runs = written(_all_runs(keyed.select("key", "text"), window, gram), "runs")
 
+    shared = runs.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.max("inner").alias("inner")).where("n > 1 OR inner")
+    runs = written(runs.drop("inner").join(shared.select("gram", "inner"), "gram"), "runs")
     wholes = runs.groupBy("gram", "whole").agg(
         F.count(F.lit(1)).alias("n"), F.max("inner").alias("inner"), F.min(F.struct("key", "first", "size")).alias("one"))
-    wholes = written(wholes, "wholes")
     grams = wholes.groupBy("gram").agg(F.count(F.lit(1)).alias("kinds"), F.min("n").alias("rarest"), F.max("inner").alias("inner"))
     unsure = grams.where("rarest = 1 AND (kinds > 1 OR inner)").select("gram")
     open_runs = wholes.join(unsure, "gram").select("one.*", (F.col("n") > 1).alias("settled"))
@@ -228,7 +259,7 @@ def cut_repeats(documents: DataFrame, window: int = WINDOW, gram: int = GRAM) ->
         F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
 
     text_at = keep.index("text")
-    rows = documents.select(key.alias("text_key"), *keep).join(spans.withColumnRenamed("key", "text_key"), "text_key", "left").select(*keep, F.col("removed").cast(_SPANS))
+    rows = keyed.join(spans, "key", "left").select(*keep, F.col("removed").cast(_SPANS))
 
     def cut(batches):
         for batch in batches:
