@@ -58,6 +58,11 @@ def elements(v: Column | str, key: str = "data") -> Column:
     return F.try_variant_get(_c(v), path(key), "array<variant>")
 
 
+def element_texts(body: Column | str) -> Column:
+    """JSON text of each element of the body's ``data`` array, as a JSON reader keeps it."""
+    return F.from_json(_c(body), "data array<string>")["data"]
+
+
 def keys(v: Column | str) -> Column:
     """Top-level keys of an object in exact case; NULL when not an object."""
     return F.map_keys(F.try_variant_get(_c(v), "$", "map<string,variant>"))

@@ -37,21 +37,21 @@ def activity_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _records(activity_log: DataFrame) -> DataFrame:
-    """Status-200 page elements before deduplication, narrow columns plus ``el``."""
+    """Status-200 page elements before deduplication, narrow columns plus ``el`` and its text."""
     pages = with_doc(activity_log.select(
         "response_id", "run_id", "lead_id", "page_no", "status", "before_cursor", "received_at", "body",
-    ))
+    ), texts=True)
     return pages.where("ok").select(
         "response_id", "run_id", F.col("lead_id").alias("requested_lead_id"), "page_no",
-        "before_cursor", "received_at", F.posexplode(J.elements("doc")).alias("pos", "el"),
-    )
+        "before_cursor", "received_at", "texts", F.posexplode(J.elements("doc")).alias("pos", "el"),
+    ).withColumn("text", F.get("texts", F.col("pos"))).drop("texts")
 
 
 def unnest_activity_pages(spark: SparkSession, folder: str) -> DataFrame:
     """One row per record of each successful activity page, in page order, as JSON text."""
     recs = _records(Archive(spark, folder).activity).select(
         "response_id", "run_id", F.col("requested_lead_id").alias("lead_id"), "page_no", "pos",
-        J.text("el", "id").alias("id"), F.to_json("el").alias("record"),
+        J.text("el", "id").alias("id"), F.col("text").alias("record"),
     )
     return distinct_rows(recs, ["response_id", "pos"])
 

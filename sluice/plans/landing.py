@@ -62,7 +62,7 @@ def _landed_activity_pages(a: Archive) -> DataFrame:
     """Distinct status-200 activity pages, without restarted walks and what followed them."""
     return landed_pages(distinct_rows(with_doc(a.activity.select(
         "response_id", "run_id", "lead_id", "page_no", "status", "before_cursor", "body",
-    ))))
+    ), texts=True)))
 
 
 def run_activities(a: Archive, formats: tuple[str, ...] = ("parquet", "json")) -> DataFrame:
@@ -71,8 +71,8 @@ def run_activities(a: Archive, formats: tuple[str, ...] = ("parquet", "json")) -
         "run_id", "started_at", "effective_format",
     )
     recs = _landed_activity_pages(a).select(
-        "run_id", F.col("lead_id").alias("requested_lead_id"), F.explode(J.elements("doc")).alias("el"),
-    )
+        "run_id", F.col("lead_id").alias("requested_lead_id"), "texts", F.posexplode(J.elements("doc")).alias("pos", "el"),
+    ).withColumn("text", F.get("texts", F.col("pos"))).drop("texts", "pos")
     rows = landable_activities(recs.join(runs, "run_id"))
     return stamp(rows, "started_at").select(*[f.name for f in ACTIVITY_SCHEMA.fields], "effective_format")
 

@@ -50,16 +50,21 @@ def activity_records(activity_log: DataFrame, *cols) -> DataFrame:
     return distinct_rows(out, ["response_id", "pos"])
 
 
-def current_activities(activity_log: DataFrame, fields: dict) -> DataFrame:
+def current_activities(activity_log: DataFrame, fields: dict, kind: str | None = None) -> DataFrame:
     """Latest version of every activity id, with the given projections of its record.
 
     ``fields`` maps output names to column expressions over ``el`` and the
-    response columns; only those narrow columns reach the shuffle.
+    response columns; only those narrow columns reach the shuffle. With ``kind``, only
+    activities of this ``_type`` are read. Copies of a response are alike,
+    so taking the latest version removes them too.
     """
-    recs = activity_records(
-        activity_log, J.text("el", "id").alias("id"), "run_id", "received_at",
+    recs = raw_activity_records(activity_log)
+    if kind is not None:
+        recs = recs.where(J.text("el", "_type") == kind)
+    recs = recs.select(
+        "response_id", J.text("el", "id").alias("id"), "run_id", "received_at",
         *[expr.alias(name) for name, expr in fields.items()],
-    ).drop("pos").where(F.col("id").isNotNull())
+    ).where(F.col("id").isNotNull())
     return latest_versions(recs, "id")
 
 
@@ -103,7 +108,7 @@ def lead_status_history(spark: SparkSession, folder: str) -> DataFrame:
         "at": at,
         "old_status": F.coalesce(J.text("el", "old_status_label"), J.text("el", "old_status")),
         "new_status": F.coalesce(J.text("el", "new_status_label"), J.text("el", "new_status")),
-    }).where((F.col("_type") == "LeadStatusChange") & F.col("lead_id").isNotNull() & F.col("at").isNotNull())
+    }, kind="LeadStatusChange").where(F.col("lead_id").isNotNull() & F.col("at").isNotNull())
     ranked = rank_within(acts.select("lead_id", "id", "at", "old_status", "new_status"), ["lead_id"], [F.col("at"), F.col("id")])
     last = ranked.groupBy("lead_id").agg(F.max("pos").alias("_last"))
     return ranked.join(last, "lead_id").select(
@@ -123,7 +128,7 @@ def call_minutes_per_user(spark: SparkSession, folder: str) -> DataFrame:
         "user_id": J.text("el", "user_id"),
         "day": day,
         "seconds": J.whole_number(J.field("el", "duration")),
-    }).where((F.col("_type") == "Call") & F.col("day").isNotNull())
+    }, kind="Call").where(F.col("day").isNotNull())
     return calls.groupBy("user_id", monday_of("day").alias("week")).agg(
         F.count(F.lit(1)).alias("n_calls"),
         F.coalesce(F.sum("seconds"), F.lit(0)).cast("long").alias("total_seconds"),
@@ -318,8 +323,8 @@ def landed_partition_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def known_activities(activity_log: DataFrame) -> DataFrame:
     """Distinct (lead_id, id) pairs from every fetch; lead_id backfilled from the request when absent."""
-    recs = activity_records(
-        activity_log, backfilled_lead("el", "requested_lead_id").alias("lead_id"), J.text("el", "id").alias("id"),
+    recs = raw_activity_records(activity_log).select(
+        backfilled_lead("el", "requested_lead_id").alias("lead_id"), J.text("el", "id").alias("id"),
     ).where(F.col("id").isNotNull())
     return recs.select("lead_id", "id").distinct()
 

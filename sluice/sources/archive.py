@@ -32,6 +32,8 @@ class Archive:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        # An object that repeats a key is readable JSON; its last value counts.
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
@@ -57,9 +59,12 @@ class Archive:
         return self.table(DETAIL)
 
 
-def with_doc(responses: DataFrame, only_ok: bool = True) -> DataFrame:
+def with_doc(responses: DataFrame, only_ok: bool = True, texts: bool = False) -> DataFrame:
     """Add ``doc``, the parsed body, and ``ok``; the raw body is dropped.
 
+    With ``texts``, a column of that name holds
+    the text of each element of ``data``, where numbers keep their fraction.
+
     With ``only_ok`` the body is parsed for status-200 rows only and ``doc``
     is NULL elsewhere. Unparsable text gives a NULL ``doc``.
     """
@@ -67,7 +72,8 @@ def with_doc(responses: DataFrame, only_ok: bool = True) -> DataFrame:
     doc = J.parse("body")
     if only_ok:
         doc = F.when(ok, doc)
-    return responses.withColumn("ok", ok).withColumn("doc", doc).drop("body")
+    out = responses.withColumn("ok", ok).withColumn("doc", doc)
+    return (out.withColumn("texts", J.element_texts("body")) if texts else out).drop("body")
 
 
 def distinct_rows(df: DataFrame, key: str | list[str] = "response_id") -> DataFrame:

@@ -10,34 +10,31 @@ is how a scheduled incremental run uses it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sluice.functions import json as J
 from sluice.functions.time import utc_date
 from sluice.operators.pages import backfilled_lead
 from sluice.operators.requests import is_final_failure
-from sluice.session import ship_package
 from sluice.sinks.landing import fresh_folder
 from sluice.sources.archive import ACTIVITY, DETAIL, SEARCH, with_doc
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A log table read as a stream of new files, with the table's own schema.
 
     The table may be one Parquet file or a folder of them; a file source
     needs a glob in the first case, and a one-character class matches the
-    exact name either way.
+    exact name either way. ``files_per_batch`` caps the files of one batch.
     """
     base = folder.rstrip("/")
     schema = spark.read.parquet(f"{base}/{name}.parquet").schema
     pattern = f"{base}/[{name[0]}]{name[1:]}.parquet"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(pattern)
 
 
 def drain(df: DataFrame, sink: str, checkpoint: str, partition_by: list[str] | None = None) -> None:
@@ -90,51 +87,35 @@ def incremental_activity_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return landed.select("response_id", "run_id", "lead_id", "id", "_type", "activity_at", "ingest_date")
 
 
-FIRST_SEEN_SCHEMA = T.StructType([
-    T.StructField("lead_id", T.StringType()),
-    T.StructField("first_seen_at", T.TimestampType()),
-    T.StructField("first_run_id", T.LongType()),
-    T.StructField("first_search_day", T.DateType()),
-])
-SEEN_STATE = T.StructType([T.StructField("seen", T.BooleanType())])
-
-
-def _emit_first(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit a lead's earliest hit of this batch unless the lead was emitted before."""
-    frames = list(batches)
-    if state.exists or not frames:
-        return
-    hits = pd.concat(frames, ignore_index=True).sort_values(["received_at", "response_id", "pos"])
-    first = hits.iloc[0]
-    state.update((True,))
-    yield pd.DataFrame({
-        "lead_id": [key[0]],
-        "first_seen_at": [first["received_at"]],
-        "first_run_id": [first["run_id"]],
-        "first_search_day": [first["search_day"]],
-    })
-
-
-def new_leads_stream(search: DataFrame) -> DataFrame:
-    """Each lead the first time it is ever found, from a stream of search responses."""
+def lead_hits_stream(search: DataFrame) -> DataFrame:
+    """Every lead hit of a stream of search responses, in narrow columns."""
     pages = with_doc(search.where("status = 200"))
     hits = pages.select(
         "response_id", "run_id", "search_day", "received_at",
         F.posexplode(J.elements("doc")).alias("pos", "el"),
     ).where((J.text("el", "__object_type") == "lead") & J.text("el", "id").isNotNull())
-    leads = hits.select(J.text("el", "id").alias("lead_id"), "received_at", "response_id", "pos", "run_id", "search_day")
-    return leads.groupBy("lead_id").applyInPandasWithState(
-        _emit_first, FIRST_SEEN_SCHEMA, SEEN_STATE, "append", GroupStateTimeout.NoTimeout,
-    )
+    return hits.select(J.text("el", "id").alias("lead_id"), "received_at", "response_id", "pos", "run_id", "search_day")
+
+
+def land_lead_hits(spark: SparkSession, folder: str, root: str, files_per_batch: int | None = None) -> DataFrame:
+    """Land the hits of all new files of the search log under ``root`` and return each lead's first.
+
+    The checkpoint lands every hit once. Which hit is first is decided when
+    the landed hits are read, so a file that comes late still counts.
+    """
+    hits = lead_hits_stream(table_stream(spark, folder, SEARCH, files_per_batch))
+    drain(hits, f"{root}/hits", f"{root}/_checkpoint")
+    first = F.min(F.struct("received_at", "response_id", "pos", "run_id", "search_day")).alias("f")
+    return spark.read.schema(hits.schema).parquet(f"{root}/hits").groupBy("lead_id").agg(first).select(
+        "lead_id", F.col("f.received_at").alias("first_seen_at"), F.col("f.run_id").alias("first_run_id"),
+        F.col("f.search_day").alias("first_search_day"))
 
 
 def stream_new_leads(spark: SparkSession, folder: str) -> DataFrame:
-    """First sighting of every lead across all runs, from the search log read as a stream."""
-    ship_package(spark)
+    """First sighting of every lead across all runs, from the search log read as a stream that stops and resumes."""
     root = fresh_folder(spark, "new_leads")
-    for _ in range(2):
-        drain(new_leads_stream(table_stream(spark, folder, SEARCH)), f"{root}/leads", f"{root}/_checkpoint")
-    return spark.read.schema(FIRST_SEEN_SCHEMA).parquet(f"{root}/leads")
+    land_lead_hits(spark, folder, root)
+    return land_lead_hits(spark, folder, root)
 
 
 def failures_stream(search: DataFrame, activity: DataFrame, detail: DataFrame) -> DataFrame:
