@@ -30,7 +30,7 @@ FILTERS = 16
 HIDDEN = 12
 TRAINING_ROWS = 5_000
 TRAINING_TEXT_BYTES = 16_384
-EPOCHS = 6
+STEPS = 300
 HELD_OUT = (3, 1)
 
 
@@ -130,7 +130,7 @@ def _gradients(net: Network, blocks: np.ndarray, n: np.ndarray, label: np.ndarra
     return [d_filters, d_bias, chunk[used].T @ back[used], back.sum(axis=0), best.T @ error, np.array([error.sum()])]
 
 
-def train(column: pa.Array, labels: np.ndarray, epochs: int = EPOCHS, rate: float = 0.02, seed: int = 7) -> Network:
+def train(column: pa.Array, labels: np.ndarray, steps: int = STEPS, rate: float = 0.02, seed: int = 7) -> Network:
     """Fit the network with Adam on texts and their labels (1 good, 0 bad).
 
     Without any text, or with a single label, it learns at most the share of good ones.
@@ -140,10 +140,10 @@ def train(column: pa.Array, labels: np.ndarray, epochs: int = EPOCHS, rate: floa
     for texts in text_runs(column, 1 << 18):
         batches.append((*blocks_of(texts), labels[texts.first : texts.last].astype(np.float32)))
     mean, square, step = [0.0] * 6, [0.0] * 6, 0
-    for epoch in range(epochs):
-        for i in r.permutation(len(batches)):
+    while batches and step < steps:
+        for i in r.permutation(len(batches))[: steps - step]:
             step += 1
-            now = rate * min(1.0, 2 * (1 - epoch / epochs))
+            now = rate * min(1.0, 2 * (1 - step / (steps + 1)))
             for k, (w, g) in enumerate(zip(net.weights(), _gradients(net, *batches[i]), strict=True)):
                 mean[k] = 0.9 * mean[k] + 0.1 * g
                 square[k] = 0.99 * square[k] + 0.01 * g * g
@@ -157,7 +157,7 @@ def held_out(doc_id: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
-def fit(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Network:
+def fit(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, steps: int = STEPS) -> Network:
     """Train on at most ``rows`` labelled documents outside the held-out fold, chosen by a hash of the id.
 
     Rows without a text or a label, and texts beyond ``TRAINING_TEXT_BYTES``, don't teach.
@@ -169,7 +169,7 @@ def fit(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> N
     sample = texts.join(F.broadcast(chosen), "doc_id").limit(2 * rows).toArrow().combine_chunks()
     order = np.argsort(sample["doc_id"].to_numpy(), kind="stable")
     sample = sample.take(order)
-    return train(sample["text"].combine_chunks(), sample["quality"].to_numpy())
+    return train(sample["text"].combine_chunks(), sample["quality"].to_numpy(), steps)
 
 
 def score(documents: DataFrame, net: Network) -> DataFrame:

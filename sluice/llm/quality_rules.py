@@ -2,7 +2,7 @@
 
 Each document gets two histograms: characters by class, and how often each
 common word of a few languages occurs. The references are the same histograms
-summed over all documents of a language. A document whose nearest reference is
+averaged over all documents of a language. A document whose nearest reference is
 too far by Jensen-Shannon distance is rejected. Short texts have unsteady
 histograms, so each comparison has a least length.
 
@@ -112,11 +112,14 @@ def measure(documents: DataFrame) -> DataFrame:
 
 
 def language_references(measured: DataFrame) -> dict[str, tuple[list[float], list[float]]]:
-    """Shares of character classes and of common words over all documents of each known language."""
-    sums = lambda name, n: F.array(*[F.sum(F.col(name)[i]) for i in range(n)]).alias(name)
+    """Mean shares of character classes and of common words over all documents of each known language.
+
+    Every document counts alike, so a few very long ones don't set the reference.
+    """
+    sums = lambda name, n: F.array(*[F.coalesce(F.sum(F.col(name)[i] / F.nullif(_total(F.col(name)), F.lit(0))), F.lit(0.0)) for i in range(n)]).alias(name)
     rows = measured.where(F.col("lang").isin(list(COMMON_WORDS))).groupBy("lang").agg(
         sums("chars", len(CLASSES)), sums("common", len(ALL_COMMON) + 1)).collect()
-    share = lambda counts: [c / max(1, sum(counts)) for c in counts]
+    share = lambda parts: [p / (sum(parts) or 1) for p in parts]
     return {r["lang"]: (share(r["chars"]), share(r["common"])) for r in rows if sum(r["chars"])}
 
 

@@ -101,20 +101,25 @@ def _random_spans(text: Column, known: Column) -> Column:
     return once(F.transform(_places(text, CANDIDATE, 3), judge), lambda found: F.filter(found, new))
 
 
+def secret_spans(text: Column) -> Column:
+    """Spans of all secrets in a text as (start, kind, end), by start and then kind; a null text has none."""
+    text = F.coalesce(text, F.lit(""))
+    values = F.transform(F.regexp_extract_all(text, F.lit(ASSIGN), F.lit(2)), lambda v: F.length(v) >= LEAST_VALUE)
+    known = F.concat(_places(text, ASSIGN, 0, values), _places(text, ACCESS, 1), _places(text, HEX, 2))
+    return once(known, lambda k: F.sort_array(F.concat(k, _random_spans(text, k))))
+
+
 def find_secrets(documents: DataFrame) -> DataFrame:
-    """Add ``secrets``: spans as (start, kind, end), by start and then kind, where kind counts in ``KINDS``.
+    """Add ``secrets``, the spans of ``secret_spans``, where kind counts in ``KINDS``.
 
     Matches of one kind don't overlap, those of different kinds may. Null and
     empty texts have none. A column named ``secrets`` is replaced.
     """
-    text = F.coalesce("text", F.lit(""))
-    values = F.transform(F.regexp_extract_all(text, F.lit(ASSIGN), F.lit(2)), lambda v: F.length(v) >= LEAST_VALUE)
-    known = F.concat(_places(text, ASSIGN, 0, values), _places(text, ACCESS, 1), _places(text, HEX, 2))
-    return documents.withColumn("secrets", once(known, lambda k: F.sort_array(F.concat(k, _random_spans(text, k)))))
+    return documents.withColumn("secrets", secret_spans(F.col("text")))
 
 
 def mask_secrets(documents: DataFrame) -> DataFrame:
-    """Put ``MASK`` in place of every secret in ``text``; columns and rows stay as they are."""
+    """Put ``MASK`` in place of every secret in ``text``; other columns and all rows stay as they are."""
     text = F.col("text")
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
@@ -124,9 +129,8 @@ def mask_secrets(documents: DataFrame) -> DataFrame:
         out = F.when(s["start"] >= acc["at"], F.concat(acc["out"], gap, F.lit(MASK))).otherwise(acc["out"])
         return F.struct(F.greatest(acc["at"], s["end"]).alias("at"), out.alias("out"))
 
-    masked = F.aggregate("secrets", start, cut, lambda acc: F.concat(acc["out"], F.substring(text, acc["at"] + 1, F.length(text))))
-    found = find_secrets(documents)
-    return found.withColumn("text", F.when(F.size("secrets") > 0, masked).otherwise(text)).select(documents.columns)
+    masked = lambda spans: F.aggregate(spans, start, cut, lambda acc: F.concat(acc["out"], F.substring(text, acc["at"] + 1, F.length(text))))
+    return documents.withColumn("text", once(secret_spans(text), lambda spans: F.when(F.size(spans) > 0, masked(spans)).otherwise(text)))
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
