@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.functions import json as J
+from sluice.operators.requests import final_attempts
 from sluice.sources.archive import ok_elements, with_doc
 
 HIT_ORDER = ("search_day", "page_no", "pos")
@@ -63,6 +64,21 @@ def first_n(firsts: DataFrame, limit_col: str, rank: str = "seq") -> DataFrame:
     return firsts.where((lim <= 0) | lim.isNull() | (F.col(rank) <= lim))
 
 
+def ended_runs(search_log: DataFrame) -> DataFrame:
+    """``run_id`` of runs that end with their search, repeats included.
+
+    They are those with a page that no attempt got as a JSON object, and
+    those that met a lead without an ``id`` key.
+    """
+    pages = with_doc(search_log.select("response_id", "run_id", "search_day", "page_no", "attempt", "status", "body"))
+    last = final_attempts(
+        pages.select("response_id", "run_id", "search_day", "page_no", "attempt", J.is_object("doc").alias("readable")),
+        ["run_id", "search_day", "page_no"],
+    )
+    nameless = search_hits(search_log).where((F.col("object_type") == "lead") & F.col("id_kind").isNull())
+    return last.where(~F.col("readable")).select("run_id").union(nameless.select("run_id"))
+
+
 def selected_leads(search_log: DataFrame, runs: DataFrame) -> DataFrame:
     """The leads each run fetches: first-seen lead hits cut to the run's lead limit.
 

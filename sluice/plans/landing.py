@@ -58,38 +58,53 @@ LEAD_SCHEMA = T.StructType([
 ])
 
 
-def _landed_activity_pages(a: Archive) -> DataFrame:
+def landed_activity_pages(a: Archive) -> DataFrame:
     """Distinct status-200 activity pages, without restarted walks and what followed them."""
     return landed_pages(distinct_rows(with_doc(a.activity.select(
         "response_id", "run_id", "lead_id", "page_no", "status", "before_cursor", "body",
     ), texts=True)))
 
 
+def activity_rows(pages: DataFrame, runs: DataFrame) -> DataFrame:
+    """The records of activity pages as landable rows, stamped with their run's start time.
+
+    ``requested_lead_id``, ``response_id`` and ``pos`` tell where each came from.
+    """
+    recs = pages.select(
+        "response_id", "run_id", F.col("lead_id").alias("requested_lead_id"), "texts", F.posexplode(J.elements("doc")).alias("pos", "el"),
+    ).withColumn("text", F.get("texts", F.col("pos"))).drop("texts")
+    return stamp(landable_activities(recs.join(runs, "run_id")), "started_at")
+
+
+def lead_rows(docs: DataFrame, runs: DataFrame) -> DataFrame:
+    """Lead detail documents as landable rows, stamped with their run's start time."""
+    return stamp(docs.join(runs, "run_id").select(
+        "response_id", "run_id", "lead_id", "started_at", "effective_format",
+        J.text("doc", "display_name").alias("display_name"),
+        J.text("doc", "status_label").alias("status_label"),
+        J.text("doc", "date_updated").alias("date_updated"),
+        record_text("doc").alias("record"),
+    ), "started_at")
+
+
 def run_activities(a: Archive, formats: tuple[str, ...] = ("parquet", "json")) -> DataFrame:
     """The activity rows valid runs land, backfilled and stamped with the run's start time."""
     runs = valid_runs(a.runs).where(F.col("effective_format").isin(*formats)).select(
         "run_id", "started_at", "effective_format",
     )
-    recs = _landed_activity_pages(a).select(
-        "run_id", F.col("lead_id").alias("requested_lead_id"), "texts", F.posexplode(J.elements("doc")).alias("pos", "el"),
-    ).withColumn("text", F.get("texts", F.col("pos"))).drop("texts", "pos")
-    rows = landable_activities(recs.join(runs, "run_id"))
-    return stamp(rows, "started_at").select(*[f.name for f in ACTIVITY_SCHEMA.fields], "effective_format")
+    return activity_rows(landed_activity_pages(a), runs).select(*ACTIVITY_SCHEMA.names, "effective_format")
+
+
+def final_documents(a: Archive) -> DataFrame:
+    """The last detail document that each run received for each lead."""
+    docs = with_doc(a.detail.select("response_id", "run_id", "lead_id", "attempt", "status", "body")).where("ok")
+    return final_attempts(docs.drop("ok", "status"), ["run_id", "lead_id"])
 
 
 def run_leads(a: Archive) -> DataFrame:
     """The detail documents runs asking for details land: one per run and lead, stamped."""
     runs = valid_runs(a.runs).where(details_requested()).select("run_id", "started_at", "effective_format")
-    docs = with_doc(a.detail.select("response_id", "run_id", "lead_id", "attempt", "status", "body")).where("ok")
-    last = final_attempts(docs.drop("ok", "status"), ["run_id", "lead_id"])
-    rows = last.join(runs, "run_id").select(
-        "run_id", "lead_id", "started_at", "effective_format",
-        J.text("doc", "display_name").alias("display_name"),
-        J.text("doc", "status_label").alias("status_label"),
-        J.text("doc", "date_updated").alias("date_updated"),
-        record_text("doc").alias("record"),
-    )
-    return stamp(rows, "started_at").select(*[f.name for f in LEAD_SCHEMA.fields], "effective_format")
+    return lead_rows(final_documents(a), runs).select(*LEAD_SCHEMA.names, "effective_format")
 
 
 @dataclass
@@ -103,7 +118,8 @@ class IngestOutput:
     counts: DataFrame
 
 
-def _land_by_format(df: DataFrame, root: str, dataset: str, formats: list[str]) -> None:
+def land_by_format(df: DataFrame, root: str, dataset: str, formats: list[str]) -> None:
+    """Append each run's rows to the dataset of its output format."""
     for fmt in formats:
         land(
             df.where(F.col("effective_format") == fmt).drop("effective_format"),
@@ -112,7 +128,8 @@ def _land_by_format(df: DataFrame, root: str, dataset: str, formats: list[str])
         )
 
 
-def _read_by_format(spark: SparkSession, root: str, dataset: str, schema: T.StructType) -> DataFrame:
+def read_by_format(spark: SparkSession, root: str, dataset: str, schema: T.StructType) -> DataFrame:
+    """A landed dataset over both output formats."""
     parts = [
         read_landed(spark, f"{root}/{fmt}/{dataset}", fmt, schema, json_timestamp_format=JSON_MICROS_FORMAT)
         for fmt in ("parquet", "json")
@@ -133,13 +150,13 @@ def run_ingest(spark: SparkSession, folder: str, root: str) -> IngestOutput:
     leads = run_leads(a)
     if len(formats) > 1:
         acts = acts.checkpoint(eager=True)
-    _land_by_format(acts, root, "activities", formats)
-    _land_by_format(leads, root, "leads", formats)
+    land_by_format(acts, root, "activities", formats)
+    land_by_format(leads, root, "leads", formats)
     valid = valid_runs(a.runs).select("run_id")
     failed = walk_failures(page_outcomes(a.activity)).join(valid, "run_id", "left_semi")
     failed.write.mode("append").parquet(f"{root}/failed_leads")
-    landed_acts = _read_by_format(spark, root, "activities", ACTIVITY_SCHEMA)
-    landed_leads = _read_by_format(spark, root, "leads", LEAD_SCHEMA)
+    landed_acts = read_by_format(spark, root, "activities", ACTIVITY_SCHEMA)
+    landed_leads = read_by_format(spark, root, "leads", LEAD_SCHEMA)
     counts = (
         landed_acts.groupBy("run_id").agg(F.count(F.lit(1)).alias("activities_written"))
         .join(landed_leads.groupBy("run_id").agg(F.count(F.lit(1)).alias("leads_written")), "run_id", "full")
@@ -160,8 +177,8 @@ def ingest_run_leads(spark: SparkSession, folder: str) -> DataFrame:
     root = fresh_folder(spark, "ingest_leads")
     leads = run_leads(a)
     formats = sorted(r[0] for r in valid_runs(a.runs).select("effective_format").distinct().collect())
-    _land_by_format(leads, root, "leads", formats)
-    return _read_by_format(spark, root, "leads", LEAD_SCHEMA)
+    land_by_format(leads, root, "leads", formats)
+    return read_by_format(spark, root, "leads", LEAD_SCHEMA)
 
 
 def stamp_ingest(spark: SparkSession, folder: str) -> DataFrame:

@@ -356,3 +356,37 @@ def window_lead_activities(spark: SparkSession, folder: str) -> DataFrame:
         "lead_id", "id", "_type", "activity_at",
         stamp.alias("ingest_ts_utc"), utc_date(stamp).alias("ingest_date"),
     )
+
+
+def email_reply_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Each incoming email with the first one sent to the same lead afterwards, by whom, and how soon.
+
+    A reply on the same UTC day is found within that day's emails of the lead;
+    otherwise it is the first one of the next day that has any. So a lead with
+    a long history is dealt by day and never sorted whole.
+    """
+    el = F.col("el")
+    is_email = J.text(el, "_type") == "Email"
+    at = F.coalesce(parse_instant(J.text(el, "activity_at")), parse_instant(J.text(el, "date_created")))
+    email = F.struct(
+        backfilled_lead(el, "requested_lead_id").alias("lead_id"), at.alias("at"), J.text(el, "direction").alias("direction"),
+        J.text(el, "status").alias("status"), J.text(el, "user_id").alias("user_id"),
+    )
+    recs = raw_activity_records(Archive(spark, folder).activity).select(
+        "response_id", "received_at", "pos", J.text(el, "id").alias("id"), F.when(is_email, email).alias("email"),
+    ).where("id IS NOT NULL")
+    emails = final_attempts(recs, ["id"], order=("received_at", "response_id", "pos")).select("id", "email.*").where(
+        "lead_id IS NOT NULL AND at IS NOT NULL"
+    )
+    sent = F.when((F.col("direction") == "outgoing") & (F.col("status") == "sent"), F.struct("at", "id", "user_id"))
+    dated = emails.select("id", "lead_id", "at", "direction", utc_date("at").alias("day"), sent.alias("sent"))
+    later = Window.partitionBy("lead_id", "day").orderBy(F.unix_micros("at").desc()).rangeBetween(Window.unboundedPreceding, -1)
+    later_days = Window.partitionBy("lead_id").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    next_days = dated.groupBy("lead_id", "day").agg(F.min("sent").alias("first")).select(
+        "lead_id", "day", F.min("first").over(later_days).alias("next_day"),
+    )
+    answered = dated.withColumn("same_day", F.min("sent").over(later)).where("direction = 'incoming'")
+    return answered.join(next_days, ["lead_id", "day"]).withColumn("reply", F.coalesce("same_day", "next_day")).select(
+        "id", "lead_id", "at", F.col("reply.id").alias("reply_id"), F.col("reply.user_id").alias("replied_by"),
+        ((F.unix_micros("reply.at") - F.unix_micros("at")) / 1_000_000).alias("reply_s"),
+    )

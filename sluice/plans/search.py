@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sluice.functions import json as J
 from sluice.functions.time import local_midnight_utc, parse_instant
 from sluice.operators.arguments import resolve_arguments, valid_runs, window_days
-from sluice.operators.leads import HIT_ORDER, first_n, first_seen, lead_hits, search_hits, selected_leads
+from sluice.operators.leads import HIT_ORDER, ended_runs, first_n, first_seen, lead_hits, search_hits, selected_leads
 from sluice.operators.requests import final_attempts
 from sluice.sources.archive import Archive, with_doc
 
@@ -31,19 +31,24 @@ def validate_run_arguments(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def day_slices(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per valid run and day of its window, with the day's bounds in UTC for the org's zone."""
-    a = Archive(spark, folder)
-    runs = valid_runs(a.runs).join(a.orgs.select("org_id", "time_zone"), "org_id", "left")
-    days = window_days(runs)
+def search_days(runs: DataFrame, orgs: DataFrame) -> DataFrame:
+    """Each valid run's days with their bounds in UTC and the limits of its search."""
+    zoned = valid_runs(runs).join(orgs.select("org_id", "time_zone"), "org_id", "left")
     start = local_midnight_utc("search_day", "time_zone")
-    return days.select(
+    return window_days(zoned).select(
         "run_id", "search_day",
         start.alias("day_start_utc"),
         F.timestamp_micros(F.unix_micros(start) + 86_400_000_000).alias("day_end_utc"),
+        "search_page_size", "max_pages",
     )
 
 
+def day_slices(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per valid run and day of its window, with the day's bounds in UTC for the org's zone."""
+    a = Archive(spark, folder)
+    return search_days(a.runs, a.orgs).drop("search_page_size", "max_pages")
+
+
 def search_outcomes(search_log: DataFrame) -> DataFrame:
     """Final attempt of each search page request, with its hit count and next cursor."""
     pages = with_doc(search_log.select("response_id", *SEARCH_PAGE_KEY, "attempt", "status", "body"))
@@ -166,6 +171,44 @@ def approx_unique_leads_per_day(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def covered_days(a: Archive) -> DataFrame:
+    """(org_id, search_day) that some run searched completely, after the day was over.
+
+    A run covers nothing when it has a lead limit, when a page of it failed for
+    good, or when it met a lead without an id, which ends the job early.
+    """
+    pages = with_doc(a.search.select("response_id", *SEARCH_PAGE_KEY, "attempt", "status", "body"))
+    cursor = J.text("doc", "cursor")
+    last = final_attempts(
+        pages.select("response_id", *SEARCH_PAGE_KEY, "attempt", F.coalesce(cursor != "", F.lit(False)).alias("goes_on")),
+        SEARCH_PAGE_KEY,
+    )
+    days = last.groupBy("run_id", "search_day").agg(F.max_by("goes_on", "page_no").alias("cut_short"))
+    runs = a.runs.where("lead_limit <= 0").join(a.orgs.select("org_id", "time_zone"), "org_id")
+    return (
+        days.where(~F.col("cut_short")).join(ended_runs(a.search), "run_id", "left_anti")
+        .join(runs.select("run_id", "org_id", "time_zone", "started_at"), "run_id")
+        .where(F.col("started_at") >= local_midnight_utc(F.date_add("search_day", 1), "time_zone"))
+        .select("org_id", "search_day").distinct()
+    )
+
+
+def plan_backfill_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Date windows per organisation that no run searched completely, to start catch-up runs with."""
+    a = Archive(spark, folder)
+    orgs = a.runs.join(a.orgs.select("org_id"), "org_id", "left_semi").select("run_id", "org_id")
+    span = a.search.select("run_id", "search_day").join(orgs, "run_id").groupBy("org_id").agg(
+        F.min("search_day").alias("first_day"), F.max("search_day").alias("last_day"),
+    )
+    days = span.select("org_id", F.explode(F.sequence("first_day", "last_day")).alias("search_day"))
+    gaps = days.join(covered_days(a), ["org_id", "search_day"], "left_anti")
+    # Days in a row minus their rank give the same date, so it names their stretch.
+    rank = F.row_number().over(Window.partitionBy("org_id").orderBy("search_day"))
+    return gaps.withColumn("stretch", F.date_sub("search_day", rank)).groupBy("org_id", "stretch").agg(
+        F.min("search_day").alias("start_date"), F.max("search_day").alias("end_date"), F.count(F.lit(1)).cast("int").alias("n_days"),
+    ).drop("stretch")
+
+
 def window_lead_ids(search_log: DataFrame, start_utc: str, end_utc: str) -> DataFrame:
     """Distinct lead ids of hits whose update time lies in ``[start_utc, end_utc)``.
 
@@ -180,5 +223,5 @@ def window_lead_ids(search_log: DataFrame, start_utc: str, end_utc: str) -> Data
 __all__ = [
     "validate_run_arguments", "day_slices", "search_scan", "unnest_search_hits", "select_lead_ids",
     "distinct_first_seen", "first_n_leads", "cap_pages_per_day", "updated_in_window",
-    "daily_hit_totals", "truncated_search_days", "approx_unique_leads_per_day", "first_n",
+    "daily_hit_totals", "plan_backfill_windows", "truncated_search_days", "approx_unique_leads_per_day", "first_n",
 ]

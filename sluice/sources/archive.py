@@ -3,7 +3,8 @@
 The archive is a folder of Parquet tables: ``crm_orgs``, ``ingest_runs`` and
 one response log per endpoint (``search_responses``, ``activity_responses``,
 ``lead_detail_responses``). Each log row is one HTTP response, retries and
-failures included, with the JSON body as text.
+failures included, with the JSON body as text. ``request_log`` holds the
+timing of every request.
 
 The readers here add one parsed VARIANT column per body and nothing else;
 bodies are parsed only for status-200 rows, because error bodies (HTML,
@@ -22,6 +23,7 @@ RUNS = "ingest_runs"
 SEARCH = "search_responses"
 ACTIVITY = "activity_responses"
 DETAIL = "lead_detail_responses"
+REQUESTS = "request_log"
 
 ENDPOINT_OF = {SEARCH: "search", ACTIVITY: "activity", DETAIL: "detail"}
 
@@ -58,6 +60,10 @@ class Archive:
     def detail(self) -> DataFrame:
         return self.table(DETAIL)
 
+    @property
+    def requests(self) -> DataFrame:
+        return self.table(REQUESTS)
+
 
 def with_doc(responses: DataFrame, only_ok: bool = True, texts: bool = False) -> DataFrame:
     """Add ``doc``, the parsed body, and ``ok``; the raw body is dropped.
