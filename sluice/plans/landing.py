@@ -221,16 +221,15 @@ def land_json(spark: SparkSession, folder: str) -> DataFrame:
 def land_bounded(spark: SparkSession, folder: str) -> DataFrame:
     """Activities and leads landed in files of at most 10,000 and 1,000 rows: one row per file."""
     a = Archive(spark, folder)
-    runs = valid_runs(a.runs).select("run_id", "started_at")
+    runs = valid_runs(a.runs).select("run_id", "started_at", "effective_format")
     root = fresh_folder(spark, "land_bounded")
-    acts = activity_records(a.activity, "run_id", J.text("el", "id").alias("id"))
-    leads = a.detail.where("status = 200").select("run_id", "response_id", "lead_id")
+    pages = distinct_rows(with_doc(a.activity.select("response_id", "run_id", "lead_id", "status", "body"), texts=True)).where("ok")
+    documents = with_doc(a.detail.select("response_id", "run_id", "lead_id", "status", "body")).where("ok")
     outs = []
-    for dataset, df in (("activities", acts), ("leads", leads)):
-        stamped = stamp(df.join(runs, "run_id"), "started_at").drop("started_at", "ingest_ts_utc")
+    for dataset, rows, schema in (("activities", activity_rows(pages, runs), ACTIVITY_SCHEMA), ("leads", lead_rows(documents, runs), LEAD_SCHEMA)):
         path = f"{root}/{dataset}"
-        land(stamped, path, "parquet", MAX_ROWS_PER_FILE[dataset])
-        counts = file_row_counts(spark, path, "parquet", stamped.schema)
+        land(rows.select(*schema.names), path, "parquet", MAX_ROWS_PER_FILE[dataset])
+        counts = file_row_counts(spark, path, "parquet", schema)
         outs.append(counts.select(F.lit(dataset).alias("dataset"), "ingest_date", "file_rows"))
     return outs[0].unionByName(outs[1])
 

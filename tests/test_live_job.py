@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from sluice.plans.landing import land_bounded
 from sluice.plans.live import live_ingest_run, run_live
 from sluice.sinks.landing import fresh_folder
 from sluice.sources.archive import Archive
@@ -62,3 +63,14 @@ def test_archived_pages_that_the_job_would_not_ask_for_show_up(spark):
     folder = build(spark, ingest_runs=[run(1, start_date="2026-03-10", end_date="2026-03-10")], search_responses=searches, activity_responses=activities)
     got = {(r.dataset, r.lead_id, r.live_rows, r.replay_rows, r.common) for r in live_ingest_run(spark, folder).collect()}
     assert got == {("activities", "A", 1, 1, 1), ("activities", "Z", 0, 2, 0)}
+
+
+def test_landed_files_are_bounded_and_lose_no_row(spark):
+    many = page([{"id": f"a{i}"} for i in range(5001)])
+    activities = [act(i, "A", i, many, cursor="t") for i in (1, 2, 2, 3)]
+    details = [detail(i, f"L{i}", 1) for i in range(1001)]
+    folder = build(spark, ingest_runs=[run(1)], activity_responses=activities, lead_detail_responses=details)
+    files = land_bounded(spark, folder).collect()
+    for dataset, cap, total in (("activities", 10_000, 15_003), ("leads", 1_000, 1_001)):
+        rows = [r.file_rows for r in files if r.dataset == dataset]
+        assert sum(rows) == total and 0 < min(rows) and max(rows) <= cap
