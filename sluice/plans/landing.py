@@ -256,36 +256,42 @@ def read_landed_activities(spark: SparkSession, folder: str, first_day: str = "2
     )
 
 
-RESUMABLE_SCHEMA = T.StructType([
-    T.StructField("run_id", T.LongType()),
-    T.StructField("response_id", T.LongType()),
-    T.StructField("id", T.StringType()),
-])
+RESUMABLE_SCHEMA = T.StructType([T.StructField("response_id", T.LongType()), *ACTIVITY_SCHEMA.fields])
 
 
-def resumable_rows(a: Archive) -> DataFrame:
-    """Activity rows of valid runs, one per element of their distinct status-200 pages."""
-    valid = valid_runs(a.runs).select("run_id")
-    recs = activity_records(a.activity, "run_id", J.text("el", "id").alias("id")).join(valid, "run_id", "left_semi")
-    return recs.select("run_id", "response_id", "id")
+def fetched_activities(log: DataFrame, runs: DataFrame) -> DataFrame:
+    """Every record that ``runs`` fetched, restarted walks included, as landable rows with their response."""
+    own = log.select("response_id", "run_id", "lead_id", "status", "body").where("status = 200").join(runs.select("run_id"), "run_id", "left_semi")
+    return activity_rows(distinct_rows(with_doc(own, texts=True)), runs).select(*RESUMABLE_SCHEMA.names)
 
 
 def resume_stopped_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """A landing stopped after its first wave, with a half-written second wave, then restarted.
+    """A landing stopped with its second wave written but not committed, then started again.
 
-    Runs land in waves of one chunk of runs; the restart skips committed
-    chunks and rewrites the uncommitted one, so the result equals one
-    uninterrupted landing.
+    ``complete`` tells whether as many records of the row's run are landed as its responses hold.
     """
     a = Archive(spark, folder)
     root = fresh_folder(spark, "resume")
-    rows = resumable_rows(a)
+    runs = valid_runs(a.runs).select("run_id", "started_at")
+
+    def stop(wave: int) -> None:
+        if wave == 1:
+            raise R.StopRequested("stopped before the second commit")
+
     try:
-        R.land_resumable(spark, rows, root, chunk_width=4, wave_chunks=1, stop_after_waves=1, leave_partial_wave=True)
+        R.land_runs(spark, runs, lambda some: fetched_activities(a.activity, some), root, before_commit=stop)
     except R.StopRequested:
         pass
-    R.land_resumable(spark, rows, root, chunk_width=4)
-    return R.read_committed(spark, root, RESUMABLE_SCHEMA).withColumn("complete", F.lit(True))
+    R.land_runs(spark, runs, lambda some: fetched_activities(a.activity, some), root)
+    landed = R.read_runs(spark, root, RESUMABLE_SCHEMA).select("run_id", "response_id", "id")
+    sizes = with_doc(a.activity.select("response_id", "run_id", "status", "body")).where("ok").select(
+        "response_id", "run_id", F.coalesce(F.size(J.elements("doc")), F.lit(0)).alias("n"),
+    )
+    expected = distinct_rows(sizes).groupBy("run_id").agg(F.sum("n").alias("expected"))
+    complete = landed.groupBy("run_id").agg(F.count(F.lit(1)).alias("n")).join(expected, "run_id").select(
+        "run_id", (F.col("n") == F.col("expected")).alias("complete"),
+    )
+    return landed.join(complete, "run_id")
 
 
 UPSERT_ACTIVITY_SCHEMA = T.StructType([

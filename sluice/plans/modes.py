@@ -1,20 +1,30 @@
 """The event ingest mode: ingest changes since a saved cursor instead of windows of days.
 
-A run in event mode starts from the cursor its organisation's previous
-event-mode run saved, its start time, and reads changes up to its own
-start. The first event-mode run of an organisation has no saved cursor and
-falls back to the start of the default window (the day before it started).
+A run in event mode reads the changes from its organisation's cursor up to its
+own start, which becomes the next cursor. The first event-mode run of an
+organisation falls back to the start of the default window (the day before it
+started). A run's changes and the record that it is done appear together, so
+a stopped job goes on where the last landed run ended.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from sluice.functions.time import utc_date, utc_midnight
+from sluice.functions import json as J
+from sluice.functions.time import parse_instant, utc_date, utc_midnight
 from sluice.operators.arguments import resolve_arguments
 from sluice.operators.ranking import rank_within
-from sluice.sources.archive import Archive
+from sluice.operators.requests import final_attempts
+from sluice.operators.stamping import landable_activities, stamp
+from sluice.plans.landing import ACTIVITY_SCHEMA
+from sluice.sinks.landing import fresh_folder
+from sluice.sinks.resumable import land_runs, read_runs
+from sluice.sources.archive import Archive, with_doc
+
+CHANGE_SCHEMA = T.StructType([T.StructField("changed_at", T.TimestampType()), *ACTIVITY_SCHEMA.fields])
 
 
 def event_cursors(runs: DataFrame) -> DataFrame:
@@ -36,6 +46,40 @@ def event_cursors(runs: DataFrame) -> DataFrame:
     )
 
 
+def change_feed(a: Archive) -> DataFrame:
+    """Every version of an activity that any run received, with its organisation and when it changed."""
+    pages = with_doc(a.activity.select("response_id", "run_id", "lead_id", "status", "received_at", "body"), texts=True).where("ok")
+    versions = pages.select(
+        "response_id", "run_id", "received_at", "texts", F.col("lead_id").alias("requested_lead_id"),
+        F.posexplode(J.elements("doc")).alias("pos", "el"),
+    ).withColumn("text", F.get("texts", F.col("pos"))).drop("texts")
+    changed_at = F.coalesce(parse_instant(J.text("el", "date_updated")), parse_instant(J.text("el", "date_created")))
+    return versions.withColumn("changed_at", changed_at).where("changed_at IS NOT NULL").join(
+        a.runs.select("run_id", "org_id"), "run_id",
+    ).drop("run_id")
+
+
+def changes_of(feed: DataFrame, cursors: DataFrame) -> DataFrame:
+    """The changes between each run's two cursors, one row per activity and change, as landable rows.
+
+    Both sides are dealt by organisation and hour, so a busy organisation is
+    spread out and a change meets only the runs of its hour.
+    """
+    def hour(t: str) -> F.Column:
+        return F.floor(F.unix_seconds(t) / 3600)
+
+    windows = cursors.select("*", F.explode(F.sequence(hour("cursor_from"), hour("cursor_to"))).alias("hour"))
+    met = feed.withColumn("hour", hour("changed_at")).join(windows, ["org_id", "hour"]).where(
+        "changed_at >= cursor_from AND changed_at < cursor_to"
+    )
+    keyed = met.withColumn("id", J.text("el", "id")).where("id IS NOT NULL")
+    latest = final_attempts(keyed, ["run_id", "id", "changed_at"], order=("received_at", "response_id", "pos"))
+    return stamp(landable_activities(latest.drop("id")), "started_at").select(*CHANGE_SCHEMA.names)
+
+
 def event_mode_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Per event-mode run: the change window (saved cursor to run start) it ingests."""
-    return event_cursors(Archive(spark, folder).runs)
+    """The changed activities that each event-mode run landed since its organisation's cursor, read back."""
+    a = Archive(spark, folder)
+    root = fresh_folder(spark, "event_mode")
+    land_runs(spark, event_cursors(a.runs), lambda runs: changes_of(change_feed(a), runs), root, waves=2)
+    return read_runs(spark, root, CHANGE_SCHEMA).select("run_id", "lead_id", "id", "_type", "changed_at", "record", "ingest_date")

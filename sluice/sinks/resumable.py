@@ -1,83 +1,70 @@
-"""Restartable landing with a commit ledger.
+"""Landing that can stop at any point and be started again, run by run.
 
-Rows are grouped into chunks of runs (``run_id // chunk_width``). A chunk's
-files are written with dynamic partition overwrite, so writing it again
-replaces it instead of adding to it, and the chunk becomes visible only
-when its id is appended to the ``_ledger`` table afterwards. A job stopped at
-any point therefore leaves each run either wholly visible or invisible, and
-a restart lands only the chunks missing from the ledger.
+Runs are landed in waves over ranges of ``run_id``. A wave's records go to a
+folder of their own attempt; then one small file in the ledger names each run
+of the wave with its number of records. Readers see only what the ledger names,
+so a run is wholly there or not at all, and a restart takes up only runs
+that the ledger lacks. Files of a stopped attempt stay invisible.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CHUNK = "chunk"
-LEDGER_SCHEMA = T.StructType([T.StructField(CHUNK, T.LongType()), T.StructField("landed_at", T.TimestampType())])
-
+from sluice.sinks.landing import read_landed
 
-class StopRequested(RuntimeError):
-    """Raised to stop a landing between waves, as an operator or a failure would."""
+ATTEMPT = T.StructField("attempt", T.StringType())
+LEDGER_SCHEMA = T.StructType([ATTEMPT, T.StructField("run_id", T.LongType()), T.StructField("n_rows", T.LongType())])
 
 
-def _ledger(spark: SparkSession, root: str) -> DataFrame:
-    try:
-        return spark.read.schema(LEDGER_SCHEMA).parquet(f"{root}/_ledger")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return spark.createDataFrame([], LEDGER_SCHEMA)
-        raise
+class StopRequested(RuntimeError):
+    """Raised by a caller's hook to stop a landing, as an operator or a failure would."""
 
 
-def landed_chunks(spark: SparkSession, root: str) -> DataFrame:
-    return _ledger(spark, root).select(CHUNK).distinct()
+def landed_runs(spark: SparkSession, root: str) -> DataFrame:
+    """The ledger: attempt, run_id and n_rows of every landed run, those without records included."""
+    return read_landed(spark, f"{root}/ledger", "parquet", LEDGER_SCHEMA)
 
 
-def land_resumable(spark: SparkSession, rows: DataFrame, root: str, chunk_width: int = 64,
-                   wave_chunks: int | None = None, stop_after_waves: int | None = None,
-                   leave_partial_wave: bool = False) -> None:
-    """Land ``rows`` (which carry ``run_id``) under ``root``, skipping chunks already landed.
+def land_runs(spark: SparkSession, runs: DataFrame, records_of: Callable[[DataFrame], DataFrame], root: str,
+              waves: int = 8, before_commit: Callable[[int], None] | None = None) -> None:
+    """Land the records of all ``runs`` that are not landed below ``root`` yet.
 
-    ``wave_chunks`` lands that many chunks per Spark job (default: all
-    pending chunks in one job). ``stop_after_waves`` stops the landing after
-    that many committed waves; with ``leave_partial_wave`` the next wave's
-    files are written but not committed first, as a crash mid-wave leaves them.
+    ``records_of`` takes some of the runs and returns their records, which
+    carry ``run_id``. A stop costs at most the work of one of the ``waves``.
+    ``before_commit`` is called with a wave's number once its files are written.
     """
-    chunked = rows.withColumn(CHUNK, F.floor(F.col("run_id") / F.lit(chunk_width)).cast("long"))
-    pending = chunked.select(CHUNK).distinct().join(landed_chunks(spark, root), CHUNK, "left_anti")
-    # Chunk ids are few (runs / chunk_width), so the list of pending ids is small.
-    ids = sorted(r[CHUNK] for r in pending.collect())
-    step = wave_chunks or max(len(ids), 1)
-    waves = [ids[i:i + step] for i in range(0, len(ids), step)]
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        for n, wave in enumerate(waves):
-            if stop_after_waves is not None and n >= stop_after_waves:
-                if leave_partial_wave:
-                    _write_wave(chunked, root, wave)
-                raise StopRequested(f"stopped after {n} waves")
-            _write_wave(chunked, root, wave)
-            commit = spark.createDataFrame([(c,) for c in wave], "chunk long").withColumn("landed_at", F.current_timestamp())
-            commit.write.mode("append").parquet(f"{root}/_ledger")
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-
-
-def _write_wave(chunked: DataFrame, root: str, wave: list[int]) -> None:
-    part = chunked.where(F.col(CHUNK).isin(wave))
-    part.write.mode("overwrite").partitionBy(CHUNK).parquet(f"{root}/data")
-
-
-def read_committed(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """The landed rows of committed chunks only; uncommitted files stay invisible."""
-    full = T.StructType(list(schema.fields) + [T.StructField(CHUNK, T.LongType())])
-    try:
-        data = spark.read.schema(full).parquet(f"{root}/data")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
-    return data.join(landed_chunks(spark, root), CHUNK, "left_semi").drop(CHUNK)
+    cuts = [n / waves for n in range(1, waves)]
+    bounds = runs.agg(F.percentile_approx("run_id", cuts)).first()[0] if cuts else []
+    edges = [None, *sorted(set(bounds or [])), None]
+    for wave, (low, high) in enumerate(zip(edges, edges[1:])):
+        part = runs
+        if low is not None:
+            part = part.where(F.col("run_id") > low)
+        if high is not None:
+            part = part.where(F.col("run_id") <= high)
+        pending = part.join(landed_runs(spark, root), "run_id", "left_anti")
+        if pending.isEmpty():
+            continue
+        attempt = uuid.uuid4().hex
+        path = f"{root}/data/attempt={attempt}"
+        records_of(pending).write.parquet(path)
+        if before_commit is not None:
+            before_commit(wave)
+        counts = spark.read.parquet(path).groupBy("run_id").agg(F.count(F.lit(1)).alias("n_rows"))
+        done = pending.select("run_id").distinct().join(counts, "run_id", "left").select(
+            F.lit(attempt).alias("attempt"), "run_id", F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
+        )
+        # One file, so that the wave's runs appear together.
+        done.coalesce(1).write.mode("append").parquet(f"{root}/ledger")
+
+
+def read_runs(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The records of landed runs."""
+    rows = read_landed(spark, f"{root}/data", "parquet", T.StructType([*schema.fields, ATTEMPT]))
+    return rows.join(landed_runs(spark, root), ["attempt", "run_id"], "left_semi").select(*schema.names)

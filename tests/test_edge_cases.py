@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from sluice.operators.arguments import valid_runs
 from sluice.plans import activity, landing, modes, reports, search
+from sluice.sources.archive import Archive
 from tests.archive_builder import T0, build, page, run
+from tests.helpers import bag
 
 DAY = dt.date(2026, 3, 10)
 
@@ -122,8 +125,10 @@ def test_upsert_is_idempotent_and_resume_lands_once(spark, data_dir):
     table = landing.upsert_activities(spark, folder)
     assert table.count() == table.select("id").distinct().count()
     resumed = landing.resume_stopped_ingest(spark, folder)
-    plain = landing.resumable_rows(landing.Archive(spark, folder))
-    assert sorted(map(tuple, resumed.drop("complete").collect())) == sorted(map(tuple, plain.collect()))
+    archive = landing.Archive(spark, folder)
+    plain = landing.fetched_activities(archive.activity, valid_runs(archive.runs)).select("run_id", "response_id", "id")
+    assert bag(resumed.select(plain.columns).collect()) == bag(plain.collect())
+    assert resumed.where("NOT complete").isEmpty()
 
 
 def test_event_mode_cursor_is_previous_event_run(spark):
@@ -131,5 +136,5 @@ def test_event_mode_cursor_is_previous_event_run(spark):
     runs = [run(1, started_at=t1, mode="event"), run(2, started_at=t2, mode="window"),
             run(3, started_at=t3, mode="event"), run(4, org_id="org_b", started_at=t2, mode="event")]
     folder = build(spark, ingest_runs=runs)
-    got = {r.run_id: (r.cursor_from, r.first_event_run) for r in modes.event_mode_ingest(spark, folder).collect()}
+    got = {r.run_id: (r.cursor_from, r.first_event_run) for r in modes.event_cursors(Archive(spark, folder).runs).collect()}
     assert got == {1: (dt.datetime(2026, 3, 10), True), 3: (t1, False), 4: (dt.datetime(2026, 3, 11), True)}
