@@ -29,16 +29,14 @@ def keyset_pages(history: DataFrame, key: str = "lead_id", time: str = "t", rid:
 
     ``history`` has one row per record id with non-null key and time.
     """
-    recs = rank_within(history, [key], [F.col(time).desc(), F.col(rid).desc()], out="q")
-    groups = recs.groupBy(key, time).agg(F.min("q").alias("s"), F.count(F.lit(1)).alias("c"))
+    recs = rank_within(history, [key], [F.col(time).desc(), F.col(rid).desc()], out="q", total="n")
+    groups = recs.groupBy(key, time).agg(F.min("q").alias("s"), F.count(F.lit(1)).alias("c"), F.max("n").alias("n"))
     groups = groups.withColumn("e", F.col("s") + F.col("c") - 1)
-    totals = recs.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
     # Each record's group end, looked up by position.
     ends = recs.join(groups.select(key, time, "e"), [key, time]).select(key, "q", "e").checkpoint(eager=True)
 
     # Pointer from each group start to the next page start (NULL: the chain ends there).
-    starts = groups.select(key, "s").join(totals, key)
-    target = starts.withColumn("target", F.col("s") + (size - 1))
+    target = groups.select(key, "s", "n").withColumn("target", F.col("s") + (size - 1))
     hop = target.join(
         ends.select(key, F.col("q").alias("target"), F.col("e").alias("last_end")), [key, "target"], "left",
     )
@@ -48,13 +46,13 @@ def keyset_pages(history: DataFrame, key: str = "lead_id", time: str = "t", rid:
     # Pointer doubling from position 0 of every key. ``path`` holds the pages
     # numbered below ``step``; jumping all of them by ``step`` pages yields the
     # pages numbered below 2 * step. An empty jump result means every chain is done.
-    path = jumps.where(F.col("s") == 0).select(key, "s", F.lit(0).cast("long").alias("page_no")).checkpoint(eager=True)
+    path = jumps.where(F.col("s") == 0).select(key, "s", F.lit(0).cast("long").alias("page_no"), "n").checkpoint(eager=True)
     jump = jumps.where(F.col("to").isNotNull()).select(key, "s", "to").checkpoint(eager=True)
     step = 1
     while True:
         moved = (
             path.join(jump, [key, "s"])
-            .select(key, F.col("to").alias("s"), (F.col("page_no") + step).alias("page_no"))
+            .select(key, F.col("to").alias("s"), (F.col("page_no") + step).alias("page_no"), "n")
             .checkpoint(eager=True)
         )
         if moved.isEmpty():
@@ -68,7 +66,7 @@ def keyset_pages(history: DataFrame, key: str = "lead_id", time: str = "t", rid:
         )
         step *= 2
 
-    placed = path.join(totals, key).select(
+    placed = path.select(
         key, "page_no", "s",
         F.explode(F.sequence(F.lit(0).cast("long"), F.least(F.lit(size - 1).cast("long"), F.col("n") - F.col("s") - 1))).alias("rank"),
     ).withColumn("q", F.col("s") + F.col("rank"))

@@ -7,12 +7,13 @@ current document of a lead is the one received last (``received_at``, then
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions import json as J
 from sluice.operators.arguments import details_requested
 from sluice.operators.leads import selected_leads
+from sluice.operators.ranking import rank_within
 from sluice.operators.requests import final_attempts
 from sluice.sources.archive import Archive, with_doc
 
@@ -92,29 +93,23 @@ def lead_contact_points(spark: SparkSession, folder: str) -> DataFrame:
 def lead_detail_history(spark: SparkSession, folder: str) -> DataFrame:
     """Versions of each lead's status label across successive detail fetches, with validity intervals.
 
-    Consecutive observations with the same label form a version (gaps and
-    islands): a change flag, a running sum of changes as the version number,
-    then one aggregate per version.
+    A version starts where the label differs from that of the fetch before.
+    Neighbours are found by their positions, so a lead with very many fetches
+    is never sorted in one task.
     """
     docs = detail_docs(Archive(spark, folder).detail).select(
         "lead_id", "received_at", "response_id", J.text("doc", "status_label").alias("status_label"),
     )
-    w = Window.partitionBy("lead_id").orderBy("received_at", "response_id")
-    changed = ~F.coalesce(F.lag("status_label").over(w).eqNullSafe(F.col("status_label")), F.lit(False))
-    versions = (
-        docs.withColumn("_chg", changed.cast("int"))
-        .withColumn("_ver", F.sum("_chg").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .groupBy("lead_id", "_ver")
-        .agg(
-            F.min("received_at").alias("valid_from"),
-            F.first("status_label").alias("status_label"),
-            F.count(F.lit(1)).alias("n_obs"),
-        )
+    ranked = rank_within(docs, ["lead_id"], [F.col("received_at"), F.col("response_id")], total="n")
+    before = ranked.select("lead_id", (F.col("pos") + 1).alias("pos"), F.struct("status_label").alias("before"))
+    starts = ranked.join(before, ["lead_id", "pos"], "left").where(
+        F.col("before").isNull() | ~F.col("before.status_label").eqNullSafe(F.col("status_label"))
+    ).select("lead_id", F.col("received_at").alias("valid_from"), "status_label", "pos", "n")
+    versions = rank_within(starts, ["lead_id"], [F.col("pos")], out="version")
+    after = versions.select(
+        "lead_id", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"), F.col("pos").alias("end"),
     )
-    wv = Window.partitionBy("lead_id").orderBy("_ver")
-    return versions.select(
-        "lead_id", "valid_from", "status_label",
-        F.lead("valid_from").over(wv).alias("valid_to"),
-        F.lead("valid_from").over(wv).isNull().alias("is_current"),
-        "n_obs",
+    return versions.join(after, ["lead_id", "version"], "left").select(
+        "lead_id", "valid_from", "status_label", "valid_to", F.col("end").isNull().alias("is_current"),
+        (F.coalesce("end", "n") - F.col("pos")).alias("n_obs"),
     )

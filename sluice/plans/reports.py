@@ -109,11 +109,10 @@ def lead_status_history(spark: SparkSession, folder: str) -> DataFrame:
         "old_status": F.coalesce(J.text("el", "old_status_label"), J.text("el", "old_status")),
         "new_status": F.coalesce(J.text("el", "new_status_label"), J.text("el", "new_status")),
     }, kind="LeadStatusChange").where(F.col("lead_id").isNotNull() & F.col("at").isNotNull())
-    ranked = rank_within(acts.select("lead_id", "id", "at", "old_status", "new_status"), ["lead_id"], [F.col("at"), F.col("id")])
-    last = ranked.groupBy("lead_id").agg(F.max("pos").alias("_last"))
-    return ranked.join(last, "lead_id").select(
+    ranked = rank_within(acts.select("lead_id", "id", "at", "old_status", "new_status"), ["lead_id"], [F.col("at"), F.col("id")], total="n")
+    return ranked.select(
         "lead_id", "id", "at", "old_status", "new_status",
-        (F.col("pos") + 1).cast("int").alias("seq"), (F.col("pos") == F.col("_last")).alias("is_last"),
+        (F.col("pos") + 1).cast("int").alias("seq"), (F.col("pos") == F.col("n") - 1).alias("is_last"),
     )
 
 
