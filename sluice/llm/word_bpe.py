@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.arrays import list_array, runs_of, text_runs
-from sluice.session import put_shared, ship_package
+from sluice.session import put_shared, ship_package, written
 
 LEXICON_WORDS = 50_000
 LEXICON_WORD_BYTES = 64
@@ -315,7 +315,14 @@ def frequent_words(documents: DataFrame, limit: int = LEXICON_WORDS) -> list[str
         yield flush()
 
     counted = documents.select("text").mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counted.where(F.octet_length("word") <= LEXICON_WORD_BYTES).orderBy(F.desc("n"), "word").limit(limit)
+    counted = written(counted.where(F.octet_length("word") <= LEXICON_WORD_BYTES), "word_counts")
+    # Counts by their number of binary digits show below which count no word is needed, so tasks send few others.
+    digits, found = 1, 0
+    for digits, words in counted.groupBy(F.length(F.bin("n")).alias("digits")).count().orderBy(F.desc("digits")).collect():
+        found += words
+        if found >= limit:
+            break
+    top = counted.where(F.col("n") >= 1 << (digits - 1)).orderBy(F.desc("n"), "word").limit(limit)
     return [r["word"] for r in top.collect()]
 
 
