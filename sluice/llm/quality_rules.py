@@ -37,7 +37,9 @@ SYMBOLS = "[#*$%&|<>]"
 LEAST_CHARS = 200
 LEAST_WORDS = 100
 FARTHEST_CHARS = 0.30
-FARTHEST_WORDS = 0.31
+#: Good texts of the known languages lie within 0.25 of the nearest reference, all but one in a thousand; texts
+#: without any common word lie at about 0.32, and poor ones with a few of them in between.
+FARTHEST_WORDS = 0.25
 
 _REPEAT_WINDOW = 3
 
