@@ -4,9 +4,10 @@ Known forms are found by pattern. Beyond those, every long run of letters,
 digits and a few signs that mixes letters and digits is a candidate. A window
 slides over it, and how often each character occurs in the window is kept by
 adding the character that enters and taking off the one that leaves. The
-window's Shannon entropy follows from those counts. Hexadecimal runs have
-fewer characters to choose from than others, so each character class has its
-own threshold. Candidates of harmless forms, such as UUIDs, are let off.
+window's Shannon entropy follows from those counts. Hexadecimal keys and those
+of letters of one case have fewer characters to choose from than others, so
+each character class has its own threshold, which the window's own characters
+pick. Candidates of harmless forms, such as UUIDs, are let off.
 
 Spans are character positions, end exclusive. All of it runs on built-in
 functions.
@@ -32,7 +33,8 @@ WINDOW = 20
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 MIXED = r"^(?=.*[0-9])(?=.*[A-Za-z])"
 #: Least entropy in bits of a window by character class; a window of 20 has 4.3 at most.
-THRESHOLDS = {"^[0-9a-fA-F]+$": 2.9, "": 3.7}
+#: Of random keys as long as a window, each class misses about one in a hundred, the last one two.
+THRESHOLDS = {f"{MIXED}[0-9a-fA-F]+$": 2.9, f"{MIXED}[A-Z0-9]+$": 3.3, f"{MIXED}[a-z0-9]+$": 3.4, "": 3.7}
 #: Harmless forms: UUIDs, dates with text, the alphabet or digits in order, paths of plain words.
 ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"^\d{4}-\d{2}-\d{2}", "(?i)abcdefghij", "0123456789",
            r"^/?([A-Za-z]+[/_-]|\d+[/_-])*([A-Za-z]+|\d+)/?$")
@@ -66,7 +68,7 @@ def _random_part(run: Column) -> Column:
     """From the first to the last window of high entropy in a candidate as (start, end), or null."""
     c_log_c = lambda c: F.when(c > 1, c * F.log2(c.cast("double"))).otherwise(0.0)
     code = lambda i: F.ascii(F.substring(run, i + 1, F.lit(1)))
-    threshold = reduce(lambda other, item: F.when(run.rlike(item[0]), item[1]).otherwise(other), reversed(THRESHOLDS.items()), F.lit(9.0))
+    threshold = lambda window: reduce(lambda other, item: F.when(window.rlike(item[0]), item[1]).otherwise(other), reversed(THRESHOLDS.items()), F.lit(9.0))
     start = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("sum"), F.lit(None).cast("int").alias("first"), F.lit(None).cast("int").alias("last"))
 
     def slide(acc: Column, i: Column) -> Column:
@@ -77,7 +79,8 @@ def _random_part(run: Column) -> Column:
         counts = F.transform(acc["counts"], lambda c, k: c + (k == enters).cast("int") - (k == leaves).cast("int"))
 
         def note(s: Column) -> Column:
-            high = (i >= WINDOW - 1) & (F.log2(F.lit(float(WINDOW))) - s / WINDOW >= threshold)
+            entropy = F.log2(F.lit(float(WINDOW))) - s / WINDOW
+            high = (i >= WINDOW - 1) & (entropy >= min(THRESHOLDS.values())) & (entropy >= threshold(F.substring(run, i - WINDOW + 2, F.lit(WINDOW))))
             return F.struct(counts.alias("counts"), s.alias("sum"), F.coalesce(acc["first"], F.when(high, i - WINDOW + 1)).alias("first"),
                             F.when(high, i + 1).otherwise(acc["last"]).alias("last"))
 
