@@ -37,7 +37,7 @@ MIXED = r"^(?=.*[0-9])(?=.*[A-Za-z])"
 THRESHOLDS = {f"{MIXED}[0-9a-fA-F]+$": 2.9, f"{MIXED}[A-Z0-9]+$": 3.3, f"{MIXED}[a-z0-9]+$": 3.4, "": 3.7}
 #: Harmless forms: UUIDs, dates with text, the alphabet or digits in order, paths of plain words.
 ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"^\d{4}-\d{2}-\d{2}", "(?i)abcdefghij", "0123456789",
-           r"^/?([A-Za-z]+[/_-]|\d+[/_-])*([A-Za-z]+|\d+)/?$")
+           r"^[/_+=-]?([A-Za-z]+[/_-]|\d+[/_-])*([A-Za-z]+|\d+)/?$")
 MASK = "[secret]"
 
 _SPAN = "array<struct<start:int,kind:int,end:int>>"
@@ -89,8 +89,20 @@ def _random_part(run: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.length(run) - 1), start, slide, lambda acc: F.struct(acc["first"].alias("start"), acc["last"].alias("end")))
 
 
-def _random_spans(text: Column, known: Column) -> Column:
-    """Spans of high entropy that no known form overlaps."""
+def _blanked(text: Column, spans: Column) -> Column:
+    """The text with spaces in place of all characters of the spans, which are sorted by start."""
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+
+    def blank(acc: Column, s: Column) -> Column:
+        gap = F.substring(text, acc["at"] + 1, s["start"] - acc["at"])
+        size = s["end"] - F.greatest(acc["at"], s["start"])
+        return F.struct(F.greatest(acc["at"], s["end"]).alias("at"), F.concat(acc["out"], gap, F.repeat(F.lit(" "), size)).alias("out"))
+
+    return F.aggregate(spans, start, blank, lambda acc: F.concat(acc["out"], F.substring(text, acc["at"] + 1, F.length(text))))
+
+
+def _random_spans(text: Column) -> Column:
+    """Spans of high entropy."""
     allowed = lambda run: reduce(Column.__or__, [run.rlike(p) for p in ALLOWED])
     suspect = lambda s: F.substring(text, s["start"] + 1, s["end"] - s["start"])
 
@@ -100,8 +112,7 @@ def _random_spans(text: Column, known: Column) -> Column:
     def judge(s: Column) -> Column:
         return once(inside(s), lambda r: F.struct((s["start"] + r["start"]).alias("start"), F.lit(3).alias("kind"), (s["start"] + r["end"]).alias("end")))
 
-    new = lambda s: s["start"].isNotNull() & ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
-    return once(F.transform(_places(text, CANDIDATE, 3), judge), lambda found: F.filter(found, new))
+    return once(F.transform(_places(text, CANDIDATE, 3), judge), lambda found: F.filter(found, lambda s: s["start"].isNotNull()))
 
 
 def secret_spans(text: Column) -> Column:
@@ -109,7 +120,9 @@ def secret_spans(text: Column) -> Column:
     text = F.coalesce(text, F.lit(""))
     values = F.transform(F.regexp_extract_all(text, F.lit(ASSIGN), F.lit(2)), lambda v: F.length(v) >= LEAST_VALUE)
     known = F.concat(_places(text, ASSIGN, 0, values), _places(text, ACCESS, 1), _places(text, HEX, 2))
-    return once(known, lambda k: F.sort_array(F.concat(k, _random_spans(text, k))))
+    # What is joined to a known form, such as a key after its id, is judged without it.
+    rest = lambda k: F.when(F.size(k) > 0, _blanked(text, k)).otherwise(text)
+    return once(F.sort_array(known), lambda k: once(rest(k), lambda r: F.sort_array(F.concat(k, _random_spans(r)))))
 
 
 def find_secrets(documents: DataFrame) -> DataFrame:
