@@ -28,7 +28,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that hold a passage of a benchmark item."""
-    found = decontamination.find_passages(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    found = decontamination.mark_passages(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
     return found.where(F.size("passages") == 0).select(docs.columns)
 
 

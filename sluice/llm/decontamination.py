@@ -8,8 +8,10 @@ word, the word's position in the window fixes where the occurrence would start
 and end; what lies within the text is then compared word for word.
 
 Words are compared by 64-bit fingerprints, a window by all of its words.
-Windows go to the tasks in blocks of at most ``BLOCK_WINDOWS``, so the size of
-what is broadcast has a fixed bound; a larger benchmark takes more blocks.
+Distinct windows go to the tasks in blocks of at most ``BLOCK_WINDOWS``, so the
+size of what is broadcast has a fixed bound; a larger benchmark takes more
+blocks. Which items a window is from is looked up afterwards by a join, so any
+number of items may share one.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.arrays import ASCII_LOWER, Texts, find_words, fingerprints, list_array, runs_of, text_runs
-from sluice.session import ship_package
+from sluice.session import ship_package, written
 
 WINDOW_WORDS = 10
 BLOCK_WINDOWS = 200_000
@@ -84,19 +86,15 @@ class WindowIndex:
     """Windows of one block, to be looked up by their rarest word."""
 
     def __init__(self, rows: list, documents: DataFrame):
-        items: dict[tuple, list[str]] = {}
-        for row in rows:
-            items.setdefault(tuple(row["words"]), []).append(row["item_id"])
-        self.items = list(items.values())
-        self.sizes = np.array([len(w) for w in items], np.int64)
-        self.words = np.zeros((len(items), max(self.sizes)), np.uint64)
-        for i, w in enumerate(items):
-            self.words[i, : len(w)] = np.array(w, np.int64).view(np.uint64)
+        self.sizes = np.array([len(row["words"]) for row in rows], np.int64)
+        self.words = np.zeros((len(rows), max(self.sizes)), np.uint64)
+        for i, row in enumerate(rows):
+            self.words[i, : self.sizes[i]] = np.array(row["words"], np.int64).view(np.uint64)
         wanted = np.unique(self.words)
         counts = _word_counts(documents, wanted)[np.searchsorted(wanted, self.words)]
         counts[np.arange(self.words.shape[1]) >= self.sizes[:, None]] = np.iinfo(np.int64).max
         self.place = counts.argmin(axis=1)
-        keys = self.words[np.arange(len(items)), self.place]
+        keys = self.words[np.arange(len(rows)), self.place]
         self.order = np.argsort(keys, kind="stable")
         self.keys, first = np.unique(keys[self.order], return_index=True)
         self.first = np.append(first, len(keys))
@@ -120,26 +118,25 @@ class WindowIndex:
         return start, window
 
 
-def find_passages(documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS,
+def mark_passages(documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS,
                   block_windows: int = BLOCK_WINDOWS) -> DataFrame:
-    """Add to each document what it shares with the benchmark.
+    """Add to each document where it overlaps the benchmark.
 
     New columns: ``n_words``; ``passages``, the maximal runs of words covered
     by occurrences of windows as (start, end) word positions, end exclusive;
-    ``items``, the ids of the benchmark items whose windows occur, sorted as
-    text. Columns of these names are replaced. Null, empty and wordless texts
-    have zero words and empty lists, an empty benchmark leaves all lists
-    empty, items without an id cover words but are not listed, and repeated
-    rows are judged alike.
+    ``found_windows``, the distinct windows that occur, each as its words'
+    fingerprints. Columns of these names are replaced. Null, empty and wordless
+    texts have zero words and empty lists, an empty benchmark leaves all lists
+    empty, and repeated rows are judged alike.
     """
     spark = documents.sparkSession
     ship_package(spark)
-    windows = benchmark_windows(benchmark, window_words)
+    windows = benchmark_windows(benchmark, window_words).select("words").distinct()
     blocks = max(1, -(-windows.count() // (block_windows // 2)))
-    keep = [c for c in documents.columns if c.lower() not in ("n_words", "passages", "items")]
+    keep = [c for c in documents.columns if c.lower() not in ("n_words", "passages", "found_windows")]
     out = documents.select(*keep, F.lit(0).cast("bigint").alias("n_words"),
                            F.array().cast("array<struct<start:int,end:int>>").alias("passages"),
-                           F.array().cast("array<string>").alias("items"))
+                           F.array().cast("array<array<bigint>>").alias("found_windows"))
     schema, text_at = out.schema, keep.index("text")
     for b in range(blocks):
         rows = windows.where(F.pmod(F.xxhash64("words"), F.lit(blocks)) == b).take(block_windows + 1)
@@ -150,6 +147,30 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, window_words: int
     return out
 
 
+def with_items(marked: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
+    """Put ``items``, the ids of the benchmark items whose windows occur, sorted as text, in place of ``found_windows``.
+
+    Items without an id are not listed. ``marked`` is read more than once, so it should have been written. A column
+    named ``items`` is replaced.
+    """
+    keep = [c for c in marked.columns if c.lower() not in ("found_windows", "items")]
+    owners = benchmark_windows(benchmark, window_words).groupBy("words").agg(F.collect_list("item_id").alias("ids"))
+    # Documents with the same windows have the same items, which are put together once.
+    hit = marked.where(F.size("found_windows") > 0)
+    each = hit.select("found_windows").distinct().select("found_windows", F.explode("found_windows").alias("words"))
+    items = each.join(owners, "words").groupBy("found_windows").agg(
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("ids")))).alias("items"))
+    clean = marked.where(F.size("found_windows") == 0).select(*keep, F.array().cast("array<string>").alias("items"))
+    return clean.unionByName(hit.drop("items").join(items, "found_windows").select(*keep, "items"))
+
+
+def find_passages(documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS,
+                  block_windows: int = BLOCK_WINDOWS) -> DataFrame:
+    """Add ``n_words``, ``passages`` and ``items`` to each document, see ``mark_passages`` and ``with_items``."""
+    marked = written(mark_passages(documents, benchmark, window_words, block_windows), "passages")
+    return with_items(marked, benchmark, window_words)
+
+
 def _marker(index, text_at: int):
     def mark(batches):
         block = index.value
@@ -169,8 +190,8 @@ def _marker(index, text_at: int):
 
 
 def _add(columns: dict, block: WindowIndex, first: np.ndarray, start: np.ndarray, window: np.ndarray) -> None:
-    """Merge occurrences into the passages and items that earlier blocks found."""
-    passages, items = columns["passages"].to_pylist(), columns["items"].to_pylist()
+    """Merge occurrences into the passages and windows that earlier blocks found."""
+    passages, windows = columns["passages"].to_pylist(), columns["found_windows"].to_pylist()
     text = np.searchsorted(first, start, side="right") - 1
     for i in np.unique(text):
         own = text == i
@@ -183,16 +204,16 @@ def _add(columns: dict, block: WindowIndex, first: np.ndarray, start: np.ndarray
             else:
                 merged.append([s, e])
         passages[i] = [{"start": s, "end": e} for s, e in merged]
-        found = {x for w in np.unique(window[own]) for x in block.items[w] if x is not None}
-        items[i] = sorted(found.union(items[i]))
+        windows[i] += [block.words[w, : block.sizes[w]].view(np.int64).tolist() for w in np.unique(window[own])]
     columns["passages"] = pa.array(passages, columns["passages"].type)
-    columns["items"] = pa.array(items, columns["items"].type)
+    columns["found_windows"] = pa.array(windows, columns["found_windows"].type)
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, how many of its words lie in benchmark windows, and which items they are from."""
-    found = find_passages(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"),
-                          spark.read.parquet(f"{folder}/benchmark.parquet"))
+    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
+    marked = mark_passages(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"), benchmark)
+    found = with_items(written(marked.drop("text"), "passages"), benchmark)
     n_hit = F.aggregate("passages", F.lit(0).cast("bigint"), lambda n, p: n + p["end"] - p["start"])
     return found.select(
         "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("bigint").alias("n_items"),
