@@ -21,9 +21,20 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of documents that share four fifths of their five-word shingles, keep the one with the least id."""
-    groups = near_duplicates.near_duplicates(docs)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Of documents that share four fifths of their five-word shingles, keep the one with the least id.
+
+    Ids may be missing or repeated, so rows go by a key of their id and text. Rows equal in both share one, and a
+    single one of them stays. Texts without words are no copies of each other.
+    """
+    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    groups = near_duplicates.near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    rows = keyed.groupBy("row_key").agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("n"))
+    member = F.struct(F.col("id").isNull().alias("no_id"), "id", "row_key", ((F.col("n") > 1) & (F.col("n_shingles") > 0)).alias("repeated"))
+    least = groups.withColumnRenamed("doc_id", "row_key").join(rows, "row_key").groupBy("component_id").agg(F.min(member).alias("least"))
+    kept = written(least.select("least.row_key", "least.repeated"), "kept")
+    single = keyed.join(kept.where("NOT repeated"), "row_key", "left_semi")
+    repeated = keyed.join(kept.where("repeated"), "row_key", "left_semi").dropDuplicates(["row_key"])
+    return single.unionByName(repeated).select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

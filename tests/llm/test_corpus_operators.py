@@ -98,6 +98,15 @@ def test_network_tells_noise_in_unseen_texts(spark):
     assert sum((r.score >= 0.5) == r.quality for r in held) / len(held) > 0.95
 
 
+def test_copies_with_missing_or_repeated_ids_go(spark):
+    r = random.Random(6)
+    a, b, c, d = (prose(r, 80) for _ in range(4))
+    rows = [(5, a), (5, a), (3, a), (None, a), (7, b), (7, b), (7, c), (None, d), (None, d), (8, ""), (8, ""), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = Counter((x.doc_id, x.text) for x in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect())
+    assert kept == Counter([(3, a), (7, b), (7, c), (None, d), (8, ""), (8, ""), (None, None)])
+
+
 def test_pipeline_keeps_clean_documents(spark, tmp_path):
     r = random.Random(4)
     clean = [prose(r, 80) for _ in range(60)]
