@@ -11,10 +11,16 @@ are similar. Two things are kept of the minima:
   minima that differ and have the same low bits (Li and Koenig, "b-Bit Minwise
   Hashing"). Only pairs that come near the limit have their whole sets compared.
 
-Documents with equal sets form a class and one stands for all. Classes that
-share a band are compared with the band's least one first, which joins groups of
-thousands of copies in a few steps. What is left, bands shared by several
-components, is compared in blocks of bounded size, across components only.
+Documents with equal sets form a class and one stands for all. Groups of thousands
+of copies would make millions of pairs, so they are joined in steps:
+
+1. In each band, all classes are compared with the one that shares the most bands with
+   others, mostly the original of a family of copies.
+2. A class's family is the original that it shares a band with. Members that are still in
+   different components are compared inside their family, in blocks of bounded size
+   that hold the whole sets, so no pairs are written out.
+3. Bands that several components still share are compared in blocks of signatures,
+   across families only.
 """
 
 from __future__ import annotations
@@ -44,6 +50,7 @@ BLOCK = 1_024
 _U = np.uint64
 _GOLDEN = 0x9E3779B97F4A7C15
 _PAIRS_AT_ONCE = 1 << 21
+_COLUMNS_AT_ONCE = 1 << 11
 
 
 def band_rows(similarity: int) -> int:
@@ -118,15 +125,24 @@ def _any(planes) -> Column:
     return first
 
 
-def _confirmed(pairs: DataFrame, documents: DataFrame, words: int, similarity: int) -> DataFrame:
-    """The pairs (a, b) of row keys whose whole sets are similar enough."""
+def _sets(keys: DataFrame, documents: DataFrame, words: int) -> DataFrame:
+    """The whole set of each row whose ``key`` is among ``keys``."""
 
     def sets(batches):
         for batch in batches:
             for texts in text_runs(batch.column(1)):
                 shingles, first = shingle_sets(texts, words)
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(texts.first, len(texts)), list_array(pa.array(shingles.view(np.int64)), np.diff(first))],
-                                                 ["key", "shingles"])
+                                                 ["a", "shingles"])
+
+    # As a table of its own, keys have a known size, and few of them are sent to the texts instead of moving the texts.
+    keys = written(keys, "keys")
+    texts = documents.select("key", "text").join(keys, "key", "left_semi").dropDuplicates(["key"])
+    return written(texts.mapInArrow(sets, "a bigint, shingles array<bigint>"), "sets")
+
+
+def _confirmed(pairs: DataFrame, documents: DataFrame, words: int, similarity: int) -> DataFrame:
+    """The pairs (a, b) of row keys whose whole sets are similar enough."""
 
     def check(batches):
         for batch in batches:
@@ -136,14 +152,85 @@ def _confirmed(pairs: DataFrame, documents: DataFrame, words: int, similarity: i
                     for merged in [np.sort(np.concatenate([x, y]))] for shared in [int((merged[1:] == merged[:-1]).sum())]]
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    keys = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-    found = written(documents.select("key", "text").join(keys, "key", "left_semi").dropDuplicates(["key"]).mapInArrow(sets, "key bigint, shingles array<bigint>"), "sets")
-    side = lambda name: found.select(F.col("key").alias(name), F.col("shingles").alias(f"set_{name}"))
+    found = _sets(pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct(), documents, words)
+    side = lambda name: found.select(F.col("a").alias(name), F.col("shingles").alias(f"set_{name}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "set_a", "set_b").mapInArrow(check, "a bigint, b bigint")
 
 
+def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many values each set on the left has in common with each on the right."""
+    sides = [(np.repeat(np.arange(len(sets)), [len(s) for s in sets]), np.concatenate(sets)) for sets in (left, right)]
+    common = np.intersect1d(sides[0][1], sides[1][1])
+    total = np.zeros((len(left), len(right)), np.int64)
+    places = [(row[ok], at[ok]) for row, values in sides for at in [np.searchsorted(common, values)]
+              for ok in [common[np.minimum(at, len(common) - 1)] == values]] if len(common) else []
+    for first in range(0, len(common), _COLUMNS_AT_ONCE):
+        flags = []
+        for (row, at), sets in zip(places, (left, right), strict=True):
+            flag = np.zeros((len(sets), _COLUMNS_AT_ONCE), np.float32)
+            inside = (at >= first) & (at < first + _COLUMNS_AT_ONCE)
+            flag[row[inside], at[inside] - first] = 1
+            flags.append(flag)
+        total += (flags[0] @ flags[1].T).astype(np.int64)
+    return total
+
+
+def _joined(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Few links that connect whatever the table ``linked`` of rows on the left and right connects."""
+    own, other = np.arange(len(left)), np.full(len(right), len(left))
+    while True:
+        before = own
+        other = np.where(linked, own[:, None], len(left)).min(axis=0)
+        own = np.minimum(own, np.where(linked, other, len(left)).min(axis=1))
+        if (own == before).all():
+            break
+    hit, reached = np.flatnonzero(own != np.arange(len(left))), np.flatnonzero(other < len(left))
+    return np.concatenate([np.stack([left[hit], left[own[hit]]], 1), np.stack([right[reached], left[other[reached]]], 1)])
+
+
+def _within_families(members: DataFrame, documents: DataFrame, words: int, similarity: int, block: int) -> DataFrame:
+    """Links that join components ``c`` of the same ``family``.
+
+    A family is dealt into blocks by the size of its sets, and every two blocks are compared
+    by themselves. Signatures choose which members have their whole sets compared.
+    """
+    most = most_differences(similarity)
+
+    def compare(batches):
+        for batch in batches:
+            links = [np.zeros((0, 2), np.int64)]
+            for row in range(len(batch)):
+                sides = []
+                for side in batch.columns:
+                    a, c, bits, sets = side[row].values.flatten()
+                    sides.append((a.to_numpy(), c.to_numpy(), bits.flatten().to_numpy().reshape(len(a), -1), [s.values.to_numpy() for s in sets]))
+                (a, c, bits, sets), (b, d, others, more) = sides
+                n, m = (np.fromiter(map(len, x), np.int64, len(x)) for x in (sets, more))
+                likely = (c[:, None] != d) & (100 * np.minimum(n[:, None], m) >= similarity * np.maximum(n[:, None], m))
+                half, count = HASHES // 64, 0
+                for i in range(half):
+                    differ = np.bitwise_or.reduce([bits[:, None, k] ^ others[:, k] for k in range(i, bits.shape[1], half)])
+                    count = count + np.bitwise_count(differ.view(_U)).astype(np.int64)
+                likely &= count <= most
+                x, y = np.flatnonzero(likely.any(axis=1)), np.flatnonzero(likely.any(axis=0))
+                if x.size:
+                    shared = _overlaps([sets[i] for i in x], [more[i] for i in y])
+                    linked = likely[np.ix_(x, y)] & (100 * shared >= similarity * (n[x, None] + m[y] - shared))
+                    links.append(_joined(linked, a[x], b[y]))
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in np.concatenate(links).T], ["a", "b"])
+
+    families = members.groupBy("family").agg(F.min("c").alias("low"), F.max("c").alias("high"), F.sum("n").alias("total")).where("low < high").select("family", "total")
+    members = written(members.join(families, "family"), "members")
+    rows = members.join(_sets(members.select(F.col("a").alias("key")), documents, words), "a")
+    packs = written(rows.withColumn("part", F.pmod(F.xxhash64("a"), F.ceil(F.col("total") / (block * 256))))
+                    .groupBy("family", "part").agg(F.collect_list(F.struct("a", "c", "bits", "shingles")).alias("own")), "families")
+    x, y = packs.alias("x"), packs.alias("y")
+    pairs = x.join(y, (F.col("x.family") == F.col("y.family")) & (F.col("x.part") <= F.col("y.part")))
+    return pairs.select(F.col("x.own").alias("left"), F.col("y.own").alias("right")).mapInArrow(compare, "a bigint, b bigint")
+
+
 def _across_components(members: DataFrame, similarity: int, block: int) -> DataFrame:
-    """Pairs (a, b) from different components ``c`` that share a ``band`` and seem similar enough.
+    """Pairs (a, b) from different components ``c`` and families that share a ``band`` and seem similar enough.
 
     A band with many members is dealt into blocks, and every two blocks are
     compared by themselves, so no task holds a whole band.
@@ -163,8 +250,8 @@ def _across_components(members: DataFrame, similarity: int, block: int) -> DataF
                 each, other = n_left[row:last], n_right[row:last]
                 x = np.repeat(np.arange(first[0][row], first[0][last]), np.repeat(other, each))
                 y = runs_of(np.repeat(other, each)) + np.repeat(np.repeat(first[1][row:last], each), np.repeat(other, each))
-                (a, c, n, *bits), (b, d, m, *others) = columns
-                ok = (c[x] != d[y]) & (100 * np.minimum(n[x], m[y]) >= similarity * np.maximum(n[x], m[y]))
+                (a, c, f, n, *bits), (b, d, g, m, *others) = columns
+                ok = (c[x] != d[y]) & (f[x] != g[y]) & (100 * np.minimum(n[x], m[y]) >= similarity * np.maximum(n[x], m[y]))
                 x, y = x[ok], y[ok]
                 half = len(bits) // LOW_BITS
                 count = np.zeros(len(x), np.int64)
@@ -175,7 +262,7 @@ def _across_components(members: DataFrame, similarity: int, block: int) -> DataF
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a[x], b[y])), pa.array(np.maximum(a[x], b[y]))], ["a", "b"])
                 row = last
 
-    own = F.struct("a", "c", "n", *(F.col("bits")[i].alias(f"bits_{i}") for i in range(LOW_BITS * HASHES // 64)))
+    own = F.struct("a", "c", "family", "n", *(F.col("bits")[i].alias(f"bits_{i}") for i in range(LOW_BITS * HASHES // 64)))
     packs = written(members.withColumn("part", F.pmod(F.xxhash64("a"), F.ceil(F.col("size") / block)))
                     .groupBy("band", "part").agg(F.collect_list(own).alias("own")), "blocks")
     x, y = packs.alias("x"), packs.alias("y")
@@ -199,18 +286,26 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, si
     classes = written(sets.where("n > 0").groupBy(*equal).agg(F.min("key").alias("a"), F.first("bits").alias("bits"), F.first("bands").alias("bands")), "classes")
 
     banded = classes.select("a", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("a").alias("hub"), F.max("a").alias("last"), F.count(F.lit(1)).alias("size")).where("hub < last")
-    banded = written(banded.join(shared.drop("last"), "band"), "bands")
+    shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    banded = written(banded.join(shared, "band"), "bands")
+    weights = banded.groupBy("a").agg(F.sum("size").alias("weight"))
+    hubs = written(banded.join(weights, "a").groupBy("band").agg(F.max(F.struct("weight", "a")).alias("hub")), "hubs")
 
     side = lambda name: classes.select(F.col("a").alias(name), F.col("n").alias(f"n_{name}"), F.col("bits").alias(f"bits_{name}"))
     close = ((100 * F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b"))
              & (differing(F.col("bits_a"), F.col("bits_b")) <= most_differences(similarity)))
-    stars = banded.where("a > hub").select("a", F.col("hub").alias("b")).distinct().join(side("a"), "a").join(side("b"), "b").where(close)
-    links = written(_confirmed(written(stars.select("a", "b"), "pairs"), documents, shingle_words, similarity), "links")
-
-    placed = banded.join(components(links).withColumnRenamed("id", "a"), "a", "left").withColumn("c", F.coalesce("component", "a"))
-    mixed = placed.groupBy("band").agg(F.min("c").alias("low"), F.max("c").alias("high")).where("low < high").select("band")
-    members = placed.join(mixed, "band", "left_semi").select("band", "size", "a", "c").join(classes.select("a", "n", "bits"), "a")
+    near_hub = banded.join(hubs, "band")
+    pairs = near_hub.select(F.least("a", "hub.a").alias("a"), F.greatest("a", "hub.a").alias("b")).where("a < b").distinct()
+    stars = pairs.join(side("a"), "a").join(side("b"), "b").where(close).select("a", "b")
+    links = written(_confirmed(written(stars, "pairs"), documents, shingle_words, similarity), "links")
+
+    family = written(near_hub.groupBy("a").agg(F.max("hub")["a"].alias("family")).join(classes.select("a", "n", "bits"), "a"), "families")
+    placed = lambda links: family.join(components(links).withColumnRenamed("id", "a"), "a", "left").withColumn("c", F.coalesce("component", "a")).drop("component")
+    links = written(links.union(_within_families(placed(links), documents, shingle_words, similarity, block)), "links")
+
+    members = banded.join(placed(links), "a")
+    mixed = members.groupBy("band").agg(F.min("c").alias("c_low"), F.max("c").alias("c_high"), F.min("family").alias("low"), F.max("family").alias("high"))
+    members = members.join(mixed.where("c_low < c_high AND low < high").select("band"), "band", "left_semi")
     more = _confirmed(written(_across_components(members, similarity, block), "pairs"), documents, shingle_words, similarity)
     joined = components(links.union(more)).withColumnRenamed("id", "a")
 
