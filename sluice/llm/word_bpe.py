@@ -36,7 +36,7 @@ from sluice.session import put_shared, ship_package, written
 
 LEXICON_WORDS = 50_000
 LEXICON_WORD_BYTES = 64
-RUN_BYTES = 1 << 22
+RUN_BYTES = 1 << 20
 _LONG = 48
 _SUFFIX = "</w>"
 
@@ -326,11 +326,13 @@ def frequent_words(documents: DataFrame, limit: int = LEXICON_WORDS) -> list[str
     return [r["word"] for r in top.collect()]
 
 
-def encode(documents: DataFrame, tokenizer_json: str, lexicon_words: int = LEXICON_WORDS) -> DataFrame:
+def encode(documents: DataFrame, tokenizer_json: str, lexicon_words: int = LEXICON_WORDS, decoded: bool = False) -> DataFrame:
     """Add ``ids``, the token ids of every whole text, without special tokens around it.
 
     A null text counts as empty and has no ids; a column named ``ids`` is
     replaced. Special tokens written out in a text get their own ids.
+    With ``decoded``, the text is replaced by what its ids decode to, as ``decode`` would
+    give it; one Python worker then does both, where two calls would each load the tokenizer.
     """
     spark = documents.sparkSession
     ship_package(spark)
@@ -342,20 +344,33 @@ def encode(documents: DataFrame, tokenizer_json: str, lexicon_words: int = LEXIC
     ordered = sorted(entries)
     name = f"lexicon-{uuid.uuid4().hex}.bin"
     spark.sparkContext.addFile(put_shared(spark, name, Lexicon.compile(ordered, [list(map(int, entries[w])) for w in ordered]).tobytes()))
-    keep = [c for c in documents.columns if c.lower() != "ids"]
+    dropped = {"ids", *(["decoded"] if decoded else [])}
+    keep = [c for c in documents.columns if c.lower() not in dropped]
     text_at, rows = keep.index("text"), documents.select(*keep)
+    names = [*("decoded" if decoded and c == "text" else c for c in keep), "ids"]
 
     def apply(batches):
         bpe, lexicon = BpeModel(tokenizer_json), Lexicon(np.memmap(SparkFiles.get(name), np.int32, "r"))
-        split = bpe.splitter()
+        split, tokens = bpe.splitter(), pa.array(bpe.tokens, pa.string())
         for batch in batches:
             for texts in text_runs(batch.column(text_at), RUN_BYTES):
                 out = batch.slice(texts.first, len(texts))
                 own = [split(t.as_py() or "") for t in out.column(text_at)]
                 ids, counts = _ids(bpe, lexicon, own)
-                yield pa.RecordBatch.from_arrays([*out.columns, list_array(pa.array(ids.astype(np.int32)), counts)], [*keep, "ids"])
+                columns, lists = list(out.columns), list_array(pa.array(ids.astype(np.int32)), counts)
+                if decoded:
+                    columns[text_at] = _joined(tokens, lists)
+                yield pa.RecordBatch.from_arrays([*columns, lists], names)
 
-    return rows.mapInArrow(apply, rows.withColumn("ids", F.array().cast("array<int>")).schema)
+    schema = rows.withColumn("ids", F.array().cast("array<int>"))
+    return rows.mapInArrow(apply, (schema.withColumnRenamed("text", "decoded") if decoded else schema).schema)
+
+
+def _joined(tokens: pa.Array, ids: pa.ListArray) -> pa.Array:
+    """The tokens of each list of ids joined by spaces; null for a null list."""
+    begin = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)))
+    texts = pa.ListArray.from_arrays(pa.array(begin.astype(np.int32)), tokens.take(ids.flatten()))
+    return pc.if_else(ids.is_valid(), pc.binary_join(texts, " "), None)
 
 
 def _ids(bpe: BpeModel, lexicon: Lexicon, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
@@ -389,11 +404,7 @@ def decode(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 512):
                 out = batch.slice(at, 512)
-                ids = out.column(ids_at)
-                begin = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)))
-                texts = pa.ListArray.from_arrays(pa.array(begin.astype(np.int32)), tokens.take(ids.flatten()))
-                text = pc.if_else(ids.is_valid(), pc.binary_join(texts, " "), None)
-                yield pa.RecordBatch.from_arrays([*out.columns, text], [*keep, "decoded"])
+                yield pa.RecordBatch.from_arrays([*out.columns, _joined(tokens, out.column(ids_at))], [*keep, "decoded"])
 
     return rows.mapInArrow(apply, rows.withColumn("decoded", F.lit("")).schema)
 
@@ -408,7 +419,7 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document and decode it again; ids and decoded text as digests."""
     tokenizer = read_tokenizer()
     documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    out = decode(encode(documents, tokenizer).drop("text"), tokenizer)
+    out = encode(documents, tokenizer, decoded=True)
     return out.select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
