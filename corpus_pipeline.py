@@ -51,8 +51,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, and the text that they decode to."""
-    tokenizer = word_bpe.read_tokenizer()
-    return word_bpe.decode(word_bpe.encode(docs, tokenizer).drop("text"), tokenizer)
+    return word_bpe.encode(docs, word_bpe.read_tokenizer(), decoded=True)
 
 
 STAGES = [
