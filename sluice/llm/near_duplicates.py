@@ -9,8 +9,8 @@ several global token orders:
    similar enough must share ``SHARED`` tokens among the first few of each, so
    only those few tokens are joined on.
 3. Pairs that share them are tried under further orders, which break ties
-   among equally common shingles in other ways, and pairs that pass all orders
-   are verified on their whole sets.
+   among equally common shingles in other ways. Only pairs that pass all orders
+   have their whole sets fetched and compared.
 
 A group of thousands of near copies would make millions of pairs. So every
 document is first paired only with one other document for each token, the one with the
@@ -24,6 +24,9 @@ good one just gives fewer pairs to try.
 
 from __future__ import annotations
 
+import functools
+import operator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -112,28 +115,41 @@ def _prefixes(documents: DataFrame, words: int, similarity: int, common) -> Data
 
 
 def _verify(pairs: DataFrame, documents: DataFrame, words: int, similarity: int, common) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar enough."""
+    """The pairs (a, b) whose whole sets are similar enough.
+
+    Only pairs that share enough first tokens under each of the further orders have their sets fetched.
+    """
+    further = [f"first_{order}" for order in range(1, ORDERS)]
 
     def sets(batches):
+        levels = common.value
         for batch in batches:
             for texts in text_runs(batch.column(1)):
                 shingles, first = shingle_sets(texts, words)
-                own = [shingles[i:j].tobytes() for i, j in zip(first, first[1:], strict=False)]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(texts.first, len(texts)), pa.array(own, pa.binary())], ["id", "shingles"])
+                n = np.diff(first)
+                text = np.repeat(np.arange(len(n)), n)
+                inside = np.arange(len(text)) - first[:-1][text] < _prefix_size(n, similarity)[text]
+                prefixes = [shingles[np.lexsort((_ranks(shingles, levels, order), text))][inside] for order in range(1, ORDERS)]
+                kept = np.bincount(text[inside], minlength=len(n))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(texts.first, len(texts)), *(list_array(pa.array(p.view(np.int64)), kept) for p in prefixes),
+                     list_array(pa.array(shingles.view(np.int64)), n)], ["id", *further, "shingles"])
 
     def check(batches):
-        levels = common.value
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column(2), batch.column(3), strict=True):
-                x, y = (np.frombuffer(v.as_buffer(), _U) for v in (x, y))
-                keep.append(_share_prefixes(x, y, levels, similarity) and _overlap(x, y) * (100 + similarity) >= _needed(len(x), len(y), similarity))
+            both = [[s.values.to_numpy() for s in batch.column(i)] for i in (2, 3)]
+            keep = [_overlap(x, y) * (100 + similarity) >= _needed(len(x), len(y), similarity) for x, y in zip(*both, strict=True)]
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    found = written(documents.select("doc_id", "text").join(ids, "doc_id").mapInArrow(sets, "id bigint, shingles binary"), "sets")
-    side = lambda name: found.select(F.col("id").alias(name), F.col("shingles").alias(f"set_{name}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "set_a", "set_b").mapInArrow(check, "a bigint, b bigint")
+    # As a table of its own, ids have a known size, and few of them are sent to the texts instead of moving the texts.
+    ids = written(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "ids")
+    schema = f"id bigint, {', '.join(f'{c} array<bigint>' for c in further)}, shingles array<bigint>"
+    found = written(documents.select("doc_id", "text").join(ids, "doc_id").mapInArrow(sets, schema), "sets")
+    side = lambda name, columns: found.select(F.col("id").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns))
+    both = lambda pairs, columns: pairs.join(side("a", columns), "a").join(side("b", columns), "b")
+    share = [F.size(F.array_intersect(f"{c}_a", f"{c}_b")) >= F.least(F.lit(SHARED), F.size(f"{c}_a"), F.size(f"{c}_b")) for c in further]
+    close = both(pairs, further).where(functools.reduce(operator.and_, share)).select("a", "b")
+    return both(close, ["shingles"]).select("a", "b", "shingles_a", "shingles_b").mapInArrow(check, "a bigint, b bigint")
 
 
 def _overlap(x: np.ndarray, y: np.ndarray) -> int:
@@ -141,15 +157,6 @@ def _overlap(x: np.ndarray, y: np.ndarray) -> int:
     return int((both[1:] == both[:-1]).sum())
 
 
-def _share_prefixes(x: np.ndarray, y: np.ndarray, common: np.ndarray, similarity: int) -> bool:
-    """Whether both sets share enough first tokens under each of the further orders."""
-    for order in range(1, ORDERS):
-        first = [np.partition(r, k - 1)[:k] for r in (_ranks(x, common, order), _ranks(y, common, order)) for k in [int(_prefix_size(np.int64(len(r)), similarity))]]
-        if _overlap(*first) < SHARED:
-            return False
-    return True
-
-
 def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: int = SIMILARITY, counters: int = COUNTERS) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the least id that links reach from a document.
 
