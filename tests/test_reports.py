@@ -7,7 +7,7 @@ import json
 
 import pytest
 
-from sluice.plans import activity, details, reports, schema
+from sluice.plans import activity, batches, details, reports, schema
 from tests.archive_builder import T0, build, page, run
 
 DAY = dt.timedelta(days=1)
@@ -130,7 +130,7 @@ def test_fields_whose_kind_or_case_differs(spark):
         ' {"id": "c2", "duration": 185.0, "score": true}, {"id": "c3", "duration": "12", "score": null}]}'
     )
     folder = build(spark, ingest_runs=[run()], activity_responses=[(1, 1, "L", 0, 1, 200, None, body, T0)] * 2)
-    assert rows(schema.read_with_drift(spark, folder), "id", "duration", "custom_region") == expect(
+    assert rows(batches.read_with_drift(spark, folder), "id", "duration", "custom_region") == expect(
         ("c1", "185", "EU"), ("c2", "185.0", None), ("c3", "12", None))
     drift = {r.field: r for r in schema.schema_drift_report(spark, folder).collect()}
     duration = drift["duration"]
