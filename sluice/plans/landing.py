@@ -109,23 +109,26 @@ def run_leads(a: Archive) -> DataFrame:
 
 @dataclass
 class IngestOutput:
-    """Where one job run landed its datasets, and lazy reads of them."""
+    """Where one job run landed its datasets, how many rows it wrote to each, and lazy reads of them."""
 
     root: str
+    rows_written: dict[str, int]
     activities: DataFrame
     leads: DataFrame
     failed_leads: DataFrame
     counts: DataFrame
 
 
-def land_by_format(df: DataFrame, root: str, dataset: str, formats: list[str]) -> None:
-    """Append each run's rows to the dataset of its output format."""
-    for fmt in formats:
+def land_by_format(df: DataFrame, root: str, dataset: str, formats: list[str]) -> int:
+    """Append each run's rows to the dataset of its output format, and return how many there were."""
+    return sum(
         land(
             df.where(F.col("effective_format") == fmt).drop("effective_format"),
             f"{root}/{fmt}/{dataset}", fmt, MAX_ROWS_PER_FILE[dataset],
             json_timestamp_format=JSON_MICROS_FORMAT,
         )
+        for fmt in formats
+    )
 
 
 def read_by_format(spark: SparkSession, root: str, dataset: str, schema: T.StructType) -> DataFrame:
@@ -150,8 +153,7 @@ def run_ingest(spark: SparkSession, folder: str, root: str) -> IngestOutput:
     leads = run_leads(a)
     if len(formats) > 1:
         acts = acts.checkpoint(eager=True)
-    land_by_format(acts, root, "activities", formats)
-    land_by_format(leads, root, "leads", formats)
+    written = {"activities": land_by_format(acts, root, "activities", formats), "leads": land_by_format(leads, root, "leads", formats)}
     valid = valid_runs(a.runs).select("run_id")
     failed = walk_failures(page_outcomes(a.activity)).join(valid, "run_id", "left_semi")
     failed.write.mode("append").parquet(f"{root}/failed_leads")
@@ -163,7 +165,7 @@ def run_ingest(spark: SparkSession, folder: str, root: str) -> IngestOutput:
         .join(spark.read.parquet(f"{root}/failed_leads").groupBy("run_id").agg(F.count(F.lit(1)).alias("failed_leads")), "run_id", "full")
         .na.fill(0)
     )
-    return IngestOutput(root, landed_acts, landed_leads, spark.read.parquet(f"{root}/failed_leads"), counts)
+    return IngestOutput(root, written, landed_acts, landed_leads, spark.read.parquet(f"{root}/failed_leads"), counts)
 
 
 def ingest_run_activities(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,9 @@ from sluice.operators.leads import lead_hits, search_hits, selected_leads
 from sluice.operators.pages import backfilled_lead, landed_pages, latest_versions, page_outcomes, walk_failures
 from sluice.operators.ranking import rank_within
 from sluice.operators.requests import final_attempts, is_retryable, nominal_backoff
+from sluice.operators.skew import spread_join
 from sluice.plans.search import search_outcomes, window_lead_ids
+from sluice.session import written
 from sluice.sources.archive import Archive, distinct_rows, with_doc
 
 
@@ -332,7 +334,8 @@ def activities_of_leads(spark: SparkSession, folder: str) -> DataFrame:
     """The whole known history of each lead a run selected, from every fetch, without cursor losses."""
     a = Archive(spark, folder)
     leads = selected_leads(a.search, a.runs).select("run_id", "lead_id")
-    return leads.join(known_activities(a.activity), "lead_id").select("run_id", "lead_id", "id")
+    known = written(known_activities(a.activity), "known_activities")
+    return spread_join(leads, known, "lead_id", within="id").select("run_id", "lead_id", "id")
 
 
 # Fixed inputs of the flagship query: the search window and the landing stamp.

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,20 +48,22 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
 
 
 def land(df: DataFrame, path: str, fmt: str = "parquet", max_rows_per_file: int | None = None,
-         json_timestamp_format: str | None = None) -> None:
-    """Append ``df`` to a dataset at ``path`` partitioned by ``ingest_date``.
+         json_timestamp_format: str | None = None) -> int:
+    """Append ``df`` to a dataset at ``path`` partitioned by ``ingest_date``, and return how many rows were written.
 
     Empty input writes no data file. ``max_rows_per_file`` caps the rows of
-    every file, so a large day never yields one huge file.
+    every file, so a large day never yields one huge file. Rows are counted by the write itself.
     """
     if fmt not in ("parquet", "json"):
         raise ValueError(f"output format must be parquet or json, not {fmt!r}")
-    w = df.write.mode("append").partitionBy(PARTITION)
+    counted = Observation()
+    w = df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("append").partitionBy(PARTITION)
     if max_rows_per_file:
         w = w.option("maxRecordsPerFile", int(max_rows_per_file))
     if fmt == "json" and json_timestamp_format:
         w = w.option("timestampFormat", json_timestamp_format)
     w.format(fmt).save(path)
+    return counted.get["rows"]
 
 
 def read_landed(spark: SparkSession, path: str, fmt: str, schema: T.StructType,

@@ -8,6 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from sluice.operators.keyset import keyset_pages
+from sluice.operators.skew import spread_join
 from sluice.operators.ranking import rank_within
 
 
@@ -59,3 +60,13 @@ def test_rank_within_matches_sort(spark):
         by.setdefault(k, []).append((t, i))
     want = {i: p for recs in by.values() for p, (t, i) in enumerate(sorted(recs, reverse=True))}
     assert got == want
+
+
+def test_join_spreads_a_frequent_key(spark):
+    rows = spark.createDataFrame([("hot", i) for i in range(400)] + [("cold", i) for i in range(5)] + [(None, 1)], "k string, id int")
+    keys = spark.createDataFrame([(1, "hot"), (2, "hot"), (2, "cold"), (3, "none"), (4, None)], "run int, k string")
+    joined = spread_join(keys, rows, "k", within="id", rows_per_task=50)
+    assert sorted(joined.collect()) == sorted(keys.join(rows, "k").select(joined.columns).collect())
+    # Each copy of a key meets only its part of the rows.
+    parts = joined.where("run = 1").groupBy(F.pmod(F.xxhash64("id"), F.lit(8))).count().collect()
+    assert len(parts) == 8 and max(r["count"] for r in parts) < 90

@@ -48,6 +48,7 @@ def test_rules_of_the_job(spark):
     assert {(r.lead_id, r.page_no, r.error) for r in out.failed_leads.collect()} == {("B", 1, "status 404"), ("C", 0, "no usable cursor")}
     counts = {r.run_id: (r.leads_found, r.activities_written, r.leads_written, r.failed_leads) for r in out.counts.collect()}
     assert counts == {1: (3, 4, 1, 2), 3: (0, 0, 0, 0), 4: (0, 0, 0, 0), 5: (1, 1, 1, 0)}
+    assert out.rows_written == {"activities": out.activities.count(), "leads": out.leads.count()} == {"activities": 5, "leads": 2}
     assert spark.read.json(f"{out.root}/json/activities").select("run_id").distinct().collect() == [(5,)]
 
 
