@@ -120,3 +120,15 @@ def test_pipeline_keeps_clean_documents(spark, tmp_path):
         assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"], name
     kept = {r.doc_id: r.text for r in docs.collect()}
     assert set(range(60)) <= set(kept) and not {60, 61} & set(kept)
+
+
+@pytest.mark.parametrize("size", [399, 400, 401])
+def test_passages_shorter_than_the_window_stay(spark, size):
+    """A passage of more than 50 words can be shorter than 400 bytes; then it is no repeat."""
+    r = random.Random(size)
+    passage = " ".join(r.choice("abcdefgh") * r.randint(2, 8) for _ in range(99))[:size]
+    assert len(passage.split()) > 50
+    texts = [f"{i}{passage}{i}" for i in "123"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    removed = [sum(s.end - s.start for s in x.removed) for x in repeated_passages.cut_repeats(rows, 400, 128).collect()]
+    assert removed == [size if size >= 400 else 0] * 3
