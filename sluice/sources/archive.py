@@ -4,7 +4,7 @@ The archive is a folder of Parquet tables: ``crm_orgs``, ``ingest_runs`` and
 one response log per endpoint (``search_responses``, ``activity_responses``,
 ``lead_detail_responses``). Each log row is one HTTP response, retries and
 failures included, with the JSON body as text. ``request_log`` holds the
-timing of every request.
+timing of every request, ``event_feed`` the changes that the CRM published.
 
 The readers here add one parsed VARIANT column per body and nothing else;
 bodies are parsed only for status-200 rows, because error bodies (HTML,
@@ -24,6 +24,7 @@ SEARCH = "search_responses"
 ACTIVITY = "activity_responses"
 DETAIL = "lead_detail_responses"
 REQUESTS = "request_log"
+EVENTS = "event_feed"
 
 ENDPOINT_OF = {SEARCH: "search", ACTIVITY: "activity", DETAIL: "detail"}
 
@@ -64,6 +65,10 @@ class Archive:
     def requests(self) -> DataFrame:
         return self.table(REQUESTS)
 
+    @property
+    def events(self) -> DataFrame:
+        return self.table(EVENTS)
+
 
 def with_doc(responses: DataFrame, only_ok: bool = True, texts: bool = False) -> DataFrame:
     """Add ``doc``, the parsed body, and ``ok``; the raw body is dropped.

@@ -23,6 +23,8 @@ SCHEMAS = {
     "lead_detail_responses": "response_id bigint, run_id bigint, lead_id string, attempt int, status int, body string, received_at timestamp",
     "request_log": "request_id bigint, run_id bigint, endpoint string, search_day date, lead_id string, page_no int, attempt int, "
                    "status int, sent_at timestamp, received_at timestamp, retry_after string",
+    "event_feed": "event_id bigint, org_id string, published_at timestamp, changed_at timestamp, object_type string, object_id string, "
+                  "lead_id string, action string, data string",
 }
 
 T0 = dt.datetime(2026, 3, 11, 4, 0, 0)
