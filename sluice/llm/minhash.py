@@ -33,6 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.arrays import list_array, mix, runs_of, text_runs
+from sluice.llm.blocks import connecting, overlaps
 from sluice.llm.links import components
 from sluice.llm.near_duplicates import shingle_sets
 from sluice.session import ship_package, written
@@ -50,7 +51,6 @@ BLOCK = 1_024
 _U = np.uint64
 _GOLDEN = 0x9E3779B97F4A7C15
 _PAIRS_AT_ONCE = 1 << 21
-_COLUMNS_AT_ONCE = 1 << 11
 
 
 def band_rows(similarity: int) -> int:
@@ -157,37 +157,6 @@ def _confirmed(pairs: DataFrame, documents: DataFrame, words: int, similarity: i
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "set_a", "set_b").mapInArrow(check, "a bigint, b bigint")
 
 
-def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
-    """How many values each set on the left has in common with each on the right."""
-    sides = [(np.repeat(np.arange(len(sets)), [len(s) for s in sets]), np.concatenate(sets)) for sets in (left, right)]
-    common = np.intersect1d(sides[0][1], sides[1][1])
-    total = np.zeros((len(left), len(right)), np.int64)
-    places = [(row[ok], at[ok]) for row, values in sides for at in [np.searchsorted(common, values)]
-              for ok in [common[np.minimum(at, len(common) - 1)] == values]] if len(common) else []
-    for first in range(0, len(common), _COLUMNS_AT_ONCE):
-        flags = []
-        for (row, at), sets in zip(places, (left, right), strict=True):
-            flag = np.zeros((len(sets), _COLUMNS_AT_ONCE), np.float32)
-            inside = (at >= first) & (at < first + _COLUMNS_AT_ONCE)
-            flag[row[inside], at[inside] - first] = 1
-            flags.append(flag)
-        total += (flags[0] @ flags[1].T).astype(np.int64)
-    return total
-
-
-def _joined(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Few links that connect whatever the table ``linked`` of rows on the left and right connects."""
-    own, other = np.arange(len(left)), np.full(len(right), len(left))
-    while True:
-        before = own
-        other = np.where(linked, own[:, None], len(left)).min(axis=0)
-        own = np.minimum(own, np.where(linked, other, len(left)).min(axis=1))
-        if (own == before).all():
-            break
-    hit, reached = np.flatnonzero(own != np.arange(len(left))), np.flatnonzero(other < len(left))
-    return np.concatenate([np.stack([left[hit], left[own[hit]]], 1), np.stack([right[reached], left[other[reached]]], 1)])
-
-
 def _within_families(members: DataFrame, documents: DataFrame, words: int, similarity: int, block: int) -> DataFrame:
     """Links that join components ``c`` of the same ``family``.
 
@@ -214,9 +183,9 @@ def _within_families(members: DataFrame, documents: DataFrame, words: int, simil
                 likely &= count <= most
                 x, y = np.flatnonzero(likely.any(axis=1)), np.flatnonzero(likely.any(axis=0))
                 if x.size:
-                    shared = _overlaps([sets[i] for i in x], [more[i] for i in y])
+                    shared = overlaps([sets[i] for i in x], [more[i] for i in y])
                     linked = likely[np.ix_(x, y)] & (100 * shared >= similarity * (n[x, None] + m[y] - shared))
-                    links.append(_joined(linked, a[x], b[y]))
+                    links.append(connecting(linked, a[x], b[y]))
             yield pa.RecordBatch.from_arrays([pa.array(column) for column in np.concatenate(links).T], ["a", "b"])
 
     families = members.groupBy("family").agg(F.min("c").alias("low"), F.max("c").alias("high"), F.sum("n").alias("total")).where("low < high").select("family", "total")

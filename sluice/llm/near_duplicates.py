@@ -14,8 +14,10 @@ several global token orders:
 
 A group of thousands of near copies would make millions of pairs. So every
 document is first paired only with one other document for each token, the one with the
-least id. The links found join most of a group at once; then only pairs between
-different components are left to try, and none of those is left out.
+least id. The links found join most of a group at once. Copies that are not quite
+similar enough to that document stay in components of their own; such a family is compared in
+blocks inside tasks, under the same orders, so that its pairs are never written out. Then
+only pairs between different components and families are left to try, and none of those is left out.
 
 How common a shingle is comes from a table of counters of fixed size, filled
 from all documents. Any order that all documents share gives the same links; a
@@ -33,6 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.arrays import ASCII_LOWER, Texts, find_words, fingerprints, list_array, mix, text_runs
+from sluice.llm.blocks import connecting, overlaps
 from sluice.llm.links import components
 from sluice.llm.tallies import tally
 from sluice.session import ship_package, written
@@ -42,6 +45,8 @@ SIMILARITY = 80
 COUNTERS = 1 << 22
 SHARED = 3
 ORDERS = 3
+#: Shingles in one of the blocks that a family is dealt into.
+BLOCK = 1 << 18
 
 _U = np.uint64
 _IS_WORD = np.array([b != 32 and not 9 <= b <= 13 for b in range(256)])
@@ -152,12 +157,65 @@ def _verify(pairs: DataFrame, documents: DataFrame, words: int, similarity: int,
     return both(close, ["shingles"]).select("a", "b", "shingles_a", "shingles_b").mapInArrow(check, "a bigint, b bigint")
 
 
+def _within_families(members: DataFrame, documents: DataFrame, words: int, similarity: int, common, block: int) -> DataFrame:
+    """Links (a, b) that join components ``c`` of the same ``family``.
+
+    Only sets that share enough first tokens under every order are compared whole.
+    """
+
+    def sets(batches):
+        for batch in batches:
+            for texts in text_runs(batch.column(1)):
+                shingles, first = shingle_sets(texts, words)
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(texts.first, len(texts)), list_array(pa.array(shingles.view(np.int64)), np.diff(first))],
+                                                 ["a", "shingles"])
+
+    def first_tokens(values: list[np.ndarray], n: np.ndarray, order: int) -> list[np.ndarray]:
+        together, text = np.concatenate(values).view(_U), np.repeat(np.arange(len(n)), n)
+        sizes = _prefix_size(n, similarity)
+        inside = np.arange(len(text)) - np.repeat(np.cumsum(n) - n, n) < sizes[text]
+        return np.split(together[np.lexsort((_ranks(together, common.value, order), text))][inside], np.cumsum(sizes)[:-1])
+
+    def compare(batches):
+        for batch in batches:
+            links = [np.zeros((0, 2), np.int64)]
+            for row in range(len(batch)):
+                (a, c, x), (b, d, y) = ((a.to_numpy(), c.to_numpy(), [s.values.to_numpy() for s in shingles])
+                                        for side in batch.columns for a, c, shingles in [side[row].values.flatten()])
+                n, m = (np.fromiter(map(len, values), np.int64, len(values)) for values in (x, y))
+                likely = (c[:, None] != d) & (100 * np.minimum(n[:, None], m) >= similarity * np.maximum(n[:, None], m))
+                for order in range(ORDERS):
+                    i, j = np.flatnonzero(likely.any(axis=1)), np.flatnonzero(likely.any(axis=0))
+                    if not i.size:
+                        break
+                    shared = overlaps(first_tokens([x[k] for k in i], n[i], order), first_tokens([y[k] for k in j], m[j], order))
+                    enough = np.minimum(SHARED, np.minimum(_prefix_size(n[i], similarity)[:, None], _prefix_size(m[j], similarity)))
+                    likely[np.ix_(i, j)] &= shared >= enough
+                i, j = np.flatnonzero(likely.any(axis=1)), np.flatnonzero(likely.any(axis=0))
+                if i.size:
+                    shared = overlaps([x[k] for k in i], [y[k] for k in j])
+                    linked = likely[np.ix_(i, j)] & (shared * (100 + similarity) >= _needed(n[i][:, None], m[j], similarity))
+                    links.append(connecting(linked, a[i], b[j]))
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in np.concatenate(links).T], ["a", "b"])
+
+    mixed = members.groupBy("family").agg(F.min("c").alias("low"), F.max("c").alias("high"), F.sum("n").alias("total")).where("low < high")
+    members = written(members.join(mixed.select("family", "total"), "family").select("a", "c", "family", "total"), "members")
+    texts = documents.select("doc_id", "text").join(members.select(F.col("a").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    found = written(texts.mapInArrow(sets, "a bigint, shingles array<bigint>"), "sets")
+    packs = written(members.join(found, "a").withColumn("part", F.pmod(F.xxhash64("a"), F.ceil(F.col("total") / block)))
+                    .groupBy("family", "part").agg(F.collect_list(F.struct("a", "c", "shingles")).alias("own")), "families")
+    x, y = packs.alias("x"), packs.alias("y")
+    pairs = x.join(y, (F.col("x.family") == F.col("y.family")) & (F.col("x.part") <= F.col("y.part")))
+    return pairs.select(F.col("x.own").alias("left"), F.col("y.own").alias("right")).mapInArrow(compare, "a bigint, b bigint")
+
+
 def _overlap(x: np.ndarray, y: np.ndarray) -> int:
     both = np.sort(np.concatenate([x, y]))
     return int((both[1:] == both[:-1]).sum())
 
 
-def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: int = SIMILARITY, counters: int = COUNTERS) -> DataFrame:
+def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: int = SIMILARITY, counters: int = COUNTERS,
+                    block: int = BLOCK) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the least id that links reach from a document.
 
     Words are cut at ASCII white space, A-Z in small letters. ``similarity`` is
@@ -179,21 +237,30 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, si
 
     # The first SHARED common tokens of similar sets leave room for the overlap they need.
     room = lambda x, y: (F.least(x["n"] - x["at"], y["n"] - y["at"]) + SHARED - 1) * (100 + similarity) >= _needed(x["n"], y["n"], similarity)
-    enough = lambda df: df.groupBy("a", "b").count().where(F.col("count") >= SHARED).select("a", "b")
+    enough = lambda df: df.groupBy("a", "b").agg(F.count(F.lit(1)).alias("count")).where(F.col("count") >= SHARED)
     hub = F.col("hub")
     own = F.struct("n", "at")
-    stars = enough(rows.where((hub["a"] != F.col("a")) & room(own, hub)).select("a", hub["a"].alias("b")))
-    links = written(_verify(stars, documents, shingle_words, similarity, common), "links")
-
-    joined = components(links)
-    placed = rows.drop("hub").join(joined.withColumnRenamed("id", "a"), "a", "left").withColumn("c", F.coalesce("component", "a")).drop("component")
-    mixed = placed.groupBy("token").agg(F.min("c").alias("low"), F.max("c").alias("high")).where("low < high").select("token")
-    left = written(placed.join(mixed, "token"), "tokens")
+    near = written(enough(rows.where(room(own, hub)).select("a", hub["a"].alias("b"))), "stars")
+    links = written(_verify(near.where("a != b").select("a", "b"), documents, shingle_words, similarity, common), "links")
+
+    # A document belongs to the family of the one that it shares the most first tokens with, which may be itself.
+    family = near.groupBy("a").agg(F.max_by("b", F.struct("count", F.bitwise_not("b"))).alias("family"))
+    family = written(classes.select("a", "n").join(family, "a").select("a", "n", "family"), "families")
+    in_component = lambda rows, links: rows.join(components(links).withColumnRenamed("id", "a"), "a", "left").withColumn(
+        "c", F.coalesce("component", "a")).drop("component")
+    within = _within_families(in_component(family, links), documents, shingle_words, similarity, common, block)
+    links = written(links.union(within), "links")
+
+    placed = in_component(rows.drop("hub").join(family.select("a", "family"), "a", "left").withColumn("family", F.coalesce("family", "a")), links)
+    mixed = placed.groupBy("token").agg(
+        F.min("c").alias("low"), F.max("c").alias("high"), F.min("family").alias("first"), F.max("family").alias("last"))
+    left = written(placed.join(mixed.where("low < high AND first < last").select("token"), "token"), "tokens")
     x, y = left.alias("x"), left.alias("y")
     side = lambda s: {k: F.col(f"{s}.{k}") for k in ("n", "at")}
-    rest = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.c") < F.col("y.c")) & room(side("x"), side("y")))
-    more = _verify(written(enough(rest.select(F.col("x.a").alias("a"), F.col("y.a").alias("b"))), "pairs"), documents, shingle_words, similarity, common)
-    joined = components(links.union(more))
+    rest = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.c") < F.col("y.c")) & (F.col("x.family") != F.col("y.family"))
+                  & room(side("x"), side("y")))
+    pairs = written(enough(rest.select(F.col("x.a").alias("a"), F.col("y.a").alias("b"))).select("a", "b"), "pairs")
+    joined = components(links.union(_verify(pairs, documents, shingle_words, similarity, common)))
 
     members = sets.join(classes.drop("tokens").withColumnRenamed("a", "class"), equal, "left")
     placed = members.join(joined.withColumnRenamed("id", "class"), "class", "left")

@@ -42,8 +42,8 @@ def _similar(texts, words, similarity):
     return [(len(x), g) for x, g in zip(sets, group, strict=True)]
 
 
-@pytest.mark.parametrize(("words", "similarity"), [(3, 90), (5, 80)])
-def test_near_duplicate_groups(spark, documents, texts, words, similarity):
+@pytest.mark.parametrize(("words", "similarity", "block"), [(3, 90, 1 << 18), (5, 80, 1_000)])
+def test_near_duplicate_groups(spark, documents, texts, words, similarity, block):
     """A family of copies with few to many changes crosses the limit in chains."""
     r = random.Random(1)
     base = prose(r, 150).split()
@@ -51,7 +51,7 @@ def test_near_duplicate_groups(spark, documents, texts, words, similarity):
     rows = documents.select("doc_id", "text").union(spark.createDataFrame([(100 + i, t) for i, t in enumerate(family)], "doc_id bigint, text string"))
     ids = [*range(len(texts)), *range(100, 100 + len(family))]
     want = {ids[i]: (n, ids[g]) for i, (n, g) in enumerate(_similar([*texts, *family], words, similarity))}
-    got = near_duplicates.near_duplicates(rows, words, similarity, counters=1 << 12).collect()
+    got = near_duplicates.near_duplicates(rows, words, similarity, counters=1 << 12, block=block).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == want
 
 
