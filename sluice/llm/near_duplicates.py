@@ -119,12 +119,12 @@ def _prefixes(documents: DataFrame, words: int, similarity: int, common) -> Data
     return documents.select("doc_id", "text").mapInArrow(cut, "id bigint, n bigint, digest_a bigint, digest_b bigint, tokens array<bigint>")
 
 
-def _verify(pairs: DataFrame, documents: DataFrame, words: int, similarity: int, common) -> DataFrame:
+def _verify(pairs: DataFrame, documents: DataFrame, words: int, similarity: int, common, orders: range) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough.
 
-    Only pairs that share enough first tokens under each of the further orders have their sets fetched.
+    Only pairs that share enough first tokens under each of ``orders`` have their sets compared.
     """
-    further = [f"first_{order}" for order in range(1, ORDERS)]
+    further = [f"first_{order}" for order in orders]
 
     def sets(batches):
         levels = common.value
@@ -134,7 +134,7 @@ def _verify(pairs: DataFrame, documents: DataFrame, words: int, similarity: int,
                 n = np.diff(first)
                 text = np.repeat(np.arange(len(n)), n)
                 inside = np.arange(len(text)) - first[:-1][text] < _prefix_size(n, similarity)[text]
-                prefixes = [shingles[np.lexsort((_ranks(shingles, levels, order), text))][inside] for order in range(1, ORDERS)]
+                prefixes = [shingles[np.lexsort((_ranks(shingles, levels, order), text))][inside] for order in orders]
                 kept = np.bincount(text[inside], minlength=len(n))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(texts.first, len(texts)), *(list_array(pa.array(p.view(np.int64)), kept) for p in prefixes),
@@ -241,7 +241,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, si
     hub = F.col("hub")
     own = F.struct("n", "at")
     near = written(enough(rows.where(room(own, hub)).select("a", hub["a"].alias("b"))), "stars")
-    links = written(_verify(near.where("a != b").select("a", "b"), documents, shingle_words, similarity, common), "links")
+    links = written(_verify(near.where("a != b").select("a", "b"), documents, shingle_words, similarity, common, range(1, ORDERS)), "links")
 
     # A document belongs to the family of the one that it shares the most first tokens with, which may be itself.
     family = near.groupBy("a").agg(F.max_by("b", F.struct("count", F.bitwise_not("b"))).alias("family"))
@@ -256,11 +256,11 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, si
         F.min("c").alias("low"), F.max("c").alias("high"), F.min("family").alias("first"), F.max("family").alias("last"))
     left = written(placed.join(mixed.where("low < high AND first < last").select("token"), "token"), "tokens")
     x, y = left.alias("x"), left.alias("y")
-    side = lambda s: {k: F.col(f"{s}.{k}") for k in ("n", "at")}
-    rest = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.c") < F.col("y.c")) & (F.col("x.family") != F.col("y.family"))
-                  & room(side("x"), side("y")))
-    pairs = written(enough(rest.select(F.col("x.a").alias("a"), F.col("y.a").alias("b"))).select("a", "b"), "pairs")
-    joined = components(links.union(_verify(pairs, documents, shingle_words, similarity, common)))
+    # Only the first token that two sets share has to meet here, which very common ones seldom are.
+    first = F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at")) * (100 + similarity) >= _needed(F.col("x.n"), F.col("y.n"), similarity)
+    rest = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.c") < F.col("y.c")) & (F.col("x.family") != F.col("y.family")) & first)
+    pairs = written(rest.select(F.col("x.a").alias("a"), F.col("y.a").alias("b")).distinct(), "pairs")
+    joined = components(links.union(_verify(pairs, documents, shingle_words, similarity, common, range(ORDERS))))
 
     members = sets.join(classes.drop("tokens").withColumnRenamed("a", "class"), equal, "left")
     placed = members.join(joined.withColumnRenamed("id", "class"), "class", "left")
