@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.llm.word_bpe import encode, read_tokenizer
+from sluice.session import written
 
 #: Lengths are summed within bands of this width first, then over bands, so no task needs them all.
 BAND = 1024
@@ -25,7 +26,8 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     ``total_tokens``. Null lengths count as 0, and no documents give no rows.
     """
     counted = lengths.groupBy(F.coalesce("n_tokens", F.lit(0)).cast("bigint").alias("n_tokens")).agg(F.count(F.lit(1)).alias("n_docs"))
-    counted = counted.withColumns({"band": F.floor(F.col("n_tokens") / BAND), "tokens": F.col("n_tokens") * F.col("n_docs")})
+    # Read twice below, and the lengths may come from encoding every text.
+    counted = written(counted, "lengths").withColumns({"band": F.floor(F.col("n_tokens") / BAND), "tokens": F.col("n_tokens") * F.col("n_docs")})
     bands = counted.groupBy("band").agg(F.sum("n_docs").alias("band_docs"), F.sum("tokens").alias("band_tokens"))
     above, every = Window.orderBy(F.desc("band")), Window.partitionBy()
     before = above.rowsBetween(Window.unboundedPreceding, -1)
