@@ -4,8 +4,9 @@ Rules allow or block hosts and paths. The urls that they decide teach two
 models of character sequences, one of allowed and one of blocked urls. A model
 gives each character a chance after the three before it; where it has seen
 little after those three, it leans on the last two, one and none. What counts is the
-difference of the two log-likelihoods per character, against a threshold that
-lies between the two kinds of taught urls.
+difference of the two log-likelihoods per character. Some of the decided urls
+teach nothing: the threshold lies between their two kinds, so it holds for
+urls that the models have not seen.
 
 All of it runs on built-in functions and joins.
 """
@@ -22,8 +23,12 @@ from sluice.session import written
 RULES = (("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"), ("com", "/fr/", "allow"), ("com", "/de/", "block"))
 CONTEXT = 3
 _ALPHABET = 256
+#: Column for the rest of a url from its first ``?`` or ``#``.
+_AFTER = "_after_path"
 #: Share of allowed urls below, and of blocked ones above, the two marks between which the threshold lies.
 TAIL = 0.05
+#: One in so many decided urls sets the threshold instead of teaching.
+HELD_OUT = 4
 
 
 def with_parts(pages: DataFrame) -> DataFrame:
@@ -42,11 +47,16 @@ def with_rule(urls: DataFrame, rules: tuple = RULES) -> DataFrame:
     return urls.withColumns({"rule": pick(lambda r: r[0] + r[1]), "decided": pick(lambda r: r[2])})
 
 
+def held_out() -> Column:
+    """Whether a url sets the threshold instead of teaching the models, by a hash of it."""
+    return F.pmod(F.xxhash64("host", "path", _AFTER), F.lit(HELD_OUT)) == 0
+
+
 def _grams(urls: DataFrame, *columns: str) -> DataFrame:
     """A row for each character of a url: ``gram`` is the character after its context."""
-    padded = F.concat(F.lit("\n" * CONTEXT), "host", "path")
+    padded = F.concat(F.lit("\n" * CONTEXT), "host", "path", _AFTER)
     cut = once(padded, lambda t: F.transform(F.sequence(F.lit(1), F.length(t) - CONTEXT), lambda i: F.substring(t, i, F.lit(CONTEXT + 1))))
-    return urls.where((F.col("host") != "") | (F.col("path") != "")).select(*columns, F.explode(cut).alias("gram"))
+    return urls.where(F.concat("host", "path", _AFTER) != "").select(*columns, F.explode(cut).alias("gram"))
 
 
 def _by_order(grams: DataFrame, *columns: str) -> DataFrame:
@@ -81,22 +91,24 @@ def character_model(taught: DataFrame, grams: DataFrame) -> DataFrame:
 def judge(pages: DataFrame, rules: tuple = RULES) -> DataFrame:
     """Add host, path, ``rule``, ``score`` (log10 ratio per character) and ``verdict`` to every page.
 
-    Columns of these names are replaced. Each distinct host and path teaches
-    and is scored once, however many pages share it. A url without host and
-    path scores 0. Where one kind of url teaches nothing, the threshold is 0.
+    Columns of these names are replaced. Rules see host and path, the models all
+    that follows ``://``. Each distinct url teaches or is scored once, however
+    many pages share it. A url with nothing after ``://`` scores 0. Where the held-out urls
+    are all of one kind, or there are none, the threshold is 0.
     """
     keep = [c for c in pages.columns if c.lower() not in ("host", "path", "rule", "score", "verdict")]
-    parts = with_parts(pages.select(*keep))
-    urls = with_rule(parts.select("host", "path").distinct(), rules)
-    grams = _grams(urls, "host", "path", "decided")
-    model = character_model(grams.where(F.col("decided").isNotNull()), grams)
-    scores = grams.join(model, "gram").groupBy("host", "path").agg(F.avg("gain").alias("score"))
-    scored = written(urls.join(scores, ["host", "path"], "left").fillna({"score": 0.0}), "urls")
+    parts = with_parts(pages.select(*keep)).withColumn(_AFTER, F.coalesce(F.regexp_extract("url", r"^[\s\S]*?://[^?#]*([\s\S]*)", 1), F.lit("")))
+    url = ["host", "path", _AFTER]
+    urls = with_rule(parts.select(*url).distinct(), rules)
+    grams = _grams(urls, *url, "decided")
+    model = character_model(grams.where(F.col("decided").isNotNull() & ~held_out()), grams)
+    scores = grams.join(model, "gram").groupBy(*url).agg(F.avg("gain").alias("score"))
+    scored = written(urls.join(scores, url, "left").fillna({"score": 0.0}), "urls")
     mark = lambda kind, p: F.percentile_approx(F.when(F.col("decided") == kind, F.col("score")), p, 10_000)
-    low, high = scored.agg(mark("allow", TAIL), mark("block", 1 - TAIL)).first()
+    low, high = scored.where(held_out()).agg(mark("allow", TAIL), mark("block", 1 - TAIL)).first()
     threshold = 0.0 if low is None or high is None else (low + high) / 2
     verdict = F.coalesce("decided", F.when(F.col("score") >= threshold, "allow").otherwise("block"))
-    return parts.join(scored.withColumn("verdict", verdict).drop("decided"), ["host", "path"]).select(*keep, "host", "path", "rule", "score", "verdict")
+    return parts.join(scored.withColumn("verdict", verdict).drop("decided"), url).select(*keep, "host", "path", "rule", "score", "verdict")
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
