@@ -144,16 +144,18 @@ def judge(documents: DataFrame, farthest_chars: float = FARTHEST_CHARS, farthest
     in repeated windows of three; they are not kept. Texts under ``LEAST_CHARS``
     characters or ``LEAST_WORDS`` words are not compared by that histogram and
     have a null distance, as have all when no document has a known language;
-    a null distance rejects nothing. Null texts count as empty. A document's own language
-    only helps to build the references, so a null or wrong one doesn't hurt it.
+    a null distance rejects nothing. Null texts count as empty. A document in a
+    language without a list in ``COMMON_WORDS`` is not compared by words. Beyond
+    that, its language only helps to build the references, so a null doesn't hurt it.
     """
     measured = written(measure(documents), "quality")
     references = language_references(measured)
     nearest = lambda name, at, enough: F.when(enough, F.array_min(F.array(*[_divergence(F.col(name), r[at]) for r in references.values()]))) \
         if references else F.lit(None).cast("double")
     n_chars = _total(F.col("chars"))
+    has_list = F.coalesce(F.col("lang").isin(list(references)), F.lit(True))
     out = measured.withColumns({
-        "chars_distance": nearest("chars", 0, n_chars >= LEAST_CHARS), "words_distance": nearest("common", 1, F.col("n_words") >= LEAST_WORDS),
+        "chars_distance": nearest("chars", 0, n_chars >= LEAST_CHARS), "words_distance": nearest("common", 1, has_list & (F.col("n_words") >= LEAST_WORDS)),
         "base_failed": (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))})
     near = lambda name, farthest: F.coalesce(F.col(name) <= farthest, F.lit(True))
     return out.withColumn("kept", ~F.col("base_failed") & near("chars_distance", farthest_chars) & near("words_distance", farthest_words)).drop("chars", "common", "lang")
