@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from sluice.llm import class_model, near_duplicates, quality_net, repeated_passages
@@ -79,6 +80,39 @@ def test_class_model_counts_and_gain(spark, documents, texts):
     assert last.score > last.base_score + 300 * 0.25
 
 
+@pytest.mark.parametrize(("carried", "gain"), [(10, 0.05), (1 << 18, 0.2)])
+def test_rare_words_know_their_places(spark, carried, gain):
+    """Words of two kinds take turns, and most occur only a few times; few of them shape the classes or go to the tasks."""
+    r = random.Random(4)
+    word = lambda k: f"{'ab'[k % 2]}{int(2 ** (r.random() * 10))}"
+    text = lambda: " ".join(map(word, range(300)))
+    train = spark.createDataFrame([(text(),) for _ in range(40)], "text string")
+    model, vocabulary = class_model.train(train, clustered=12, n_classes=2, carried=carried)
+    # Rarer words may have no neighbour that shapes the classes.
+    often = vocabulary.where("n >= 10").drop("n")
+    assert often.count() > 100
+    names = spark.createDataFrame([(f"{k}{i}",) for k in "ab" for i in range(1, 1024)], "text string")
+    prints = {w: class_model.word_counts(names.where(F.col("text").startswith(w))).join(often, "word").groupBy("kind").count().collect() for w in "ab"}
+    most = {w: max(rows, key=lambda x: x["count"]) for w, rows in prints.items()}
+    assert most["a"].kind != most["b"].kind
+    assert all(most[w]["count"] >= 0.95 * sum(x["count"] for x in prints[w]) for w in "ab")
+    held_out = class_model.score(spark.createDataFrame([(text(),) for _ in range(5)], "text string"), model, vocabulary).collect()
+    # Where only ten words go to the tasks, the class before a word is known for a quarter of the places.
+    assert all(d.score > d.base_score + 300 * gain for d in held_out)
+
+
+def test_chances_of_all_next_words_sum_to_one(spark):
+    train = spark.createDataFrame([("a b c a b d",), ("b a e f g a",)], "text string")
+    model, vocabulary = class_model.train(train, clustered=3, n_classes=2, carried=4)
+    # A text of one more word is likelier by what follows it, so compare texts by their first word and end.
+    end = {w: model.follows[k, 3] for w, k in zip([*model.words, None], model.classes, strict=False)}
+    texts = [*"abcdefg", "unseen"]
+    rows = class_model.score(spark.createDataFrame([(t,) for t in texts], "id string").withColumn("text", F.col("id")), model, vocabulary).collect()
+    prints = {t: class_model.word_counts(spark.createDataFrame([(t,)], "text string")).first().word for t in texts}
+    total = sum(10 ** (x.score - end.get(prints[x.id], end[None])) for x in rows)
+    assert total + 10 ** model.follows[3, 3] == pytest.approx(1.0)
+
+
 def test_nothing_to_learn_from(spark, documents):
     empty = spark.createDataFrame([], "text string")
     rows = class_model.score(documents, *class_model.train(empty)).collect()
