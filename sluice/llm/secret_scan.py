@@ -7,7 +7,8 @@ adding the character that enters and taking off the one that leaves. The
 window's Shannon entropy follows from those counts. Hexadecimal keys and those
 of letters of one case have fewer characters to choose from than others, so
 each character class has its own threshold, which the window's own characters
-pick. Candidates of harmless forms, such as UUIDs, are let off.
+pick. Harmless parts of a candidate, such as UUIDs, dates and plain words, are
+cut out first, and what is left between them is judged piece by piece.
 
 Spans are character positions, end exclusive. All of it runs on built-in
 functions.
@@ -35,9 +36,12 @@ MIXED = r"^(?=.*[0-9])(?=.*[A-Za-z])"
 #: Least entropy in bits of a window by character class; a window of 20 has 4.3 at most.
 #: Of random keys as long as a window, each class misses about one in a hundred, the last one two.
 THRESHOLDS = {f"{MIXED}[0-9a-fA-F]+$": 2.9, f"{MIXED}[A-Z0-9]+$": 3.3, f"{MIXED}[a-z0-9]+$": 3.4, "": 3.7}
-#: Harmless forms: UUIDs, dates with text, the alphabet or digits in order, paths of plain words.
-ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"^\d{4}-\d{2}-\d{2}", "(?i)abcdefghij", "0123456789",
-           r"^[/_+=-]?([A-Za-z]+[/_-]|\d+[/_-])*([A-Za-z]+|\d+)/?$")
+#: Where no letter touches a digit there are only plain words and numbers, in any case.
+TOUCHING = "[A-Za-z][0-9]|[0-9][A-Za-z]"
+#: Harmless parts: the alphabet or digits in order, and between signs UUIDs, numbers (also as in 2nd or 10km) and words
+#: (also as in web2 or homePage), each with the signs after it. Parts of one character are too common in random keys to be cut out.
+HARMLESS = (r"(?:(?i:abcdefghijklmnopqrstuvwxyz|abcdefghij)|0123456789|(?<![A-Za-z0-9])(?:[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
+            r"|\d{2,}[a-z]{0,2}|\d[a-z]{1,2}|[A-Z]?[a-z]{2,}+(?:[A-Z][a-z]{2,}+)*+\d{0,4})(?![A-Za-z0-9]))[/_+=-]*")
 MASK = "[secret]"
 
 _SPAN = "array<struct<start:int,kind:int,end:int>>"
@@ -67,11 +71,11 @@ def _places(text: Column, pattern: str, kind: int, keep: Column | None = None) -
 def _random_part(run: Column) -> Column:
     """From the first to the last window of high entropy in a candidate as (start, end), or null."""
     c_log_c = lambda c: F.when(c > 1, c * F.log2(c.cast("double"))).otherwise(0.0)
-    code = lambda i: F.ascii(F.substring(run, i + 1, F.lit(1)))
     threshold = lambda window: reduce(lambda other, item: F.when(window.rlike(item[0]), item[1]).otherwise(other), reversed(THRESHOLDS.items()), F.lit(9.0))
     start = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("sum"), F.lit(None).cast("int").alias("first"), F.lit(None).cast("int").alias("last"))
 
-    def slide(acc: Column, i: Column) -> Column:
+    def slide(chars: Column, acc: Column, i: Column) -> Column:
+        code = lambda k: F.ascii(F.get(chars, k))
         enters, leaves = code(i), F.when(i >= WINDOW, code(i - WINDOW)).otherwise(F.lit(-1))
         more, less = F.get(acc["counts"], enters), F.coalesce(F.get(acc["counts"], leaves), F.lit(0))
         moved = acc["sum"] + c_log_c(more + 1) - c_log_c(more) + c_log_c(less - 1) - c_log_c(less)
@@ -80,13 +84,15 @@ def _random_part(run: Column) -> Column:
 
         def note(s: Column) -> Column:
             entropy = F.log2(F.lit(float(WINDOW))) - s / WINDOW
-            high = (i >= WINDOW - 1) & (entropy >= min(THRESHOLDS.values())) & (entropy >= threshold(F.substring(run, i - WINDOW + 2, F.lit(WINDOW))))
+            high = (i >= WINDOW - 1) & (entropy >= min(THRESHOLDS.values())) & (entropy >= threshold(F.array_join(F.slice(chars, i - WINDOW + 2, F.lit(WINDOW)), "")))
             return F.struct(counts.alias("counts"), s.alias("sum"), F.coalesce(acc["first"], F.when(high, i - WINDOW + 1)).alias("first"),
                             F.when(high, i + 1).otherwise(acc["last"]).alias("last"))
 
         return once(total, note)
 
-    return F.aggregate(F.sequence(F.lit(0), F.length(run) - 1), start, slide, lambda acc: F.struct(acc["first"].alias("start"), acc["last"].alias("end")))
+    # Finding a character in an array takes no longer at the end of a long candidate.
+    return once(F.split(run, ""), lambda chars: F.aggregate(
+        F.sequence(F.lit(0), F.length(run) - 1), start, lambda acc, i: slide(chars, acc, i), lambda acc: F.struct(acc["first"].alias("start"), acc["last"].alias("end"))))
 
 
 def _blanked(text: Column, spans: Column) -> Column:
@@ -103,16 +109,22 @@ def _blanked(text: Column, spans: Column) -> Column:
 
 def _random_spans(text: Column) -> Column:
     """Spans of high entropy."""
-    allowed = lambda run: reduce(Column.__or__, [run.rlike(p) for p in ALLOWED])
-    suspect = lambda s: F.substring(text, s["start"] + 1, s["end"] - s["start"])
+    cut = lambda whole, s: F.substring(whole, s["start"] + 1, s["end"] - s["start"])
+    moved = lambda s, by: F.struct((s["start"] + by).alias("start"), F.lit(3).alias("kind"), (s["end"] + by).alias("end"))
 
-    def inside(s: Column) -> Column:
-        return once(suspect(s), lambda run: F.when(run.rlike(MIXED) & ~allowed(run), _random_part(run)))
+    def judge(run: Column, piece: Column) -> Column:
+        part = once(cut(run, piece), lambda p: F.when(p.rlike(TOUCHING), _random_part(p)))
+        return once(part, lambda r: moved(r, piece["start"]))
 
-    def judge(s: Column) -> Column:
-        return once(inside(s), lambda r: F.struct((s["start"] + r["start"]).alias("start"), F.lit(3).alias("kind"), (s["start"] + r["end"]).alias("end")))
+    def inside(run: Column) -> Column:
+        left = _blanked(run, _places(run, HARMLESS, 3))
+        return once(left, lambda rest: F.transform(_places(rest, CANDIDATE, 3), lambda piece: judge(rest, piece)))
 
-    return once(F.transform(_places(text, CANDIDATE, 3), judge), lambda found: F.filter(found, lambda s: s["start"].isNotNull()))
+    def found(s: Column) -> Column:
+        parts = once(cut(text, s), lambda run: F.when(run.rlike(TOUCHING), inside(run)).otherwise(F.array().cast(_SPAN)))
+        return F.transform(F.filter(parts, lambda r: r["start"].isNotNull()), lambda r: moved(r, s["start"]))
+
+    return F.flatten(F.transform(_places(text, CANDIDATE, 3), found))
 
 
 def secret_spans(text: Column) -> Column:
