@@ -62,19 +62,19 @@ def change_feed(a: Archive) -> DataFrame:
 def changes_of(feed: DataFrame, cursors: DataFrame) -> DataFrame:
     """The changes between each run's two cursors, one row per activity and change, as landable rows.
 
-    Both sides are dealt by organisation and hour, so a busy organisation is
-    spread out and a change meets only the runs of its hour.
+    Cursors take a few bytes for each run and day, so every task gets them all. Records then move only
+    if a run lands them, and as text alone.
     """
-    def hour(t: str) -> F.Column:
-        return F.floor(F.unix_seconds(t) / 3600)
-
-    windows = cursors.select("*", F.explode(F.sequence(hour("cursor_from"), hour("cursor_to"))).alias("hour"))
-    met = feed.withColumn("hour", hour("changed_at")).join(windows, ["org_id", "hour"]).where(
+    windows = cursors.select("*", F.explode(F.sequence(utc_date("cursor_from"), utc_date("cursor_to"))).alias("day"))
+    met = feed.withColumn("day", utc_date("changed_at")).join(F.broadcast(windows), ["org_id", "day"]).where(
         "changed_at >= cursor_from AND changed_at < cursor_to"
     )
-    keyed = met.withColumn("id", J.text("el", "id")).where("id IS NOT NULL")
+    keyed = met.select(
+        "run_id", J.text("el", "id").alias("id"), "changed_at", "received_at", "response_id", "pos", "started_at", "requested_lead_id", "text",
+    ).where("id IS NOT NULL")
     latest = final_attempts(keyed, ["run_id", "id", "changed_at"], order=("received_at", "response_id", "pos"))
-    return stamp(landable_activities(latest.drop("id")), "started_at").select(*CHANGE_SCHEMA.names)
+    records = latest.drop("id").withColumn("el", J.parse("text"))
+    return stamp(landable_activities(records), "started_at").select(*CHANGE_SCHEMA.names)
 
 
 def event_mode_ingest(spark: SparkSession, folder: str) -> DataFrame:

@@ -60,6 +60,27 @@ def test_event_runs_land_each_change_once(spark):
     assert "old" not in got[1, "e1"].record and got[1, "e1"].lead_id == "A"
 
 
+def test_records_outside_every_window_stay_where_they_are(spark):
+    feed = spark.createDataFrame(
+        [("org_a", n, T0, '{"id": "e1"}', "A", 0, T0 + n * DAY) for n in range(4)],
+        "org_id string, response_id bigint, received_at timestamp, text string, requested_lead_id string, pos int, changed_at timestamp",
+    ).withColumn("el", F.parse_json("text"))
+    cursors = spark.createDataFrame(
+        [(1, "org_a", T0 + 2 * DAY, T0, T0 + 2 * DAY), (2, "org_b", T0 + DAY, T0, T0 + DAY)],
+        "run_id bigint, org_id string, started_at timestamp, cursor_from timestamp, cursor_to timestamp",
+    )
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # As if the windows were estimated to be large.
+    try:
+        landed = modes.changes_of(feed, cursors)
+        plan = landed._jdf.queryExecution().executedPlan().toString()
+        assert [(r.run_id, r.changed_at) for r in landed.orderBy("changed_at").collect()] == [(1, T0), (1, T0 + DAY)]
+    finally:
+        spark.conf.set(threshold, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_every_field_gets_a_typed_column(spark):
     body = (
         '{"data": [{"id": "t1", "duration": 60, "Custom_Score": 7, "custom_score": "high", "custom.cf_Region": "EU", "attendees": [],'
