@@ -9,6 +9,7 @@ schemas on reading.
 
 from __future__ import annotations
 
+import hashlib
 import json
 from concurrent.futures import ThreadPoolExecutor
 
@@ -72,18 +73,21 @@ def land_batches(dataset: VersionedDataset, records: DataFrame, lead_id: Column
     """Append every run's records, typed from that run alone, in one step.
 
     ``records`` have ``run_id``, ``started_at`` and ``el``. Runs whose batches turn out alike are
-    written together. ``lead_id`` stands in for the field of that name if given.
+    written together, each from a folder with their records alone. ``lead_id`` stands in for the field of that name if given.
     """
     records = written(records, "batches")
     shape = F.coalesce(F.to_json("types"), F.lit("[]")).alias("shape")
     runs = written(records.select("run_id").distinct().join(batch_types(records), "run_id", "left").select("run_id", shape), "batch_types")
+    alike = records.join(runs.select("run_id", F.md5("shape").alias("alike")), "run_id")
+    folder = fresh_folder(records.sparkSession, "batches_alike")
+    alike.write.partitionBy("alike").parquet(folder)
 
     def write(shape: str) -> list[Part]:
         kinds = {t["field"]: t["kind"] for t in json.loads(shape)}
         columns = [F.try_variant_get("el", J.path(f), k).alias(column_name(f)) for f, k in kinds.items() if f != "lead_id" or lead_id is None]
         if lead_id is not None:
             columns.append(lead_id.alias("lead_id"))
-        own = records.join(runs.where(F.col("shape") == shape).select("run_id"), "run_id", "left_semi")
+        own = records.sparkSession.read.schema(records.schema).parquet(f"{folder}/alike={hashlib.md5(shape.encode()).hexdigest()}")
         return dataset.write(stamp(own.select("run_id", "started_at", *columns), "started_at").drop("started_at"))
 
     with ThreadPoolExecutor(LANDINGS_AT_ONCE) as pool:

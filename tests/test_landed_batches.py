@@ -127,3 +127,16 @@ def test_every_run_is_typed_alone_and_nothing_is_lost(spark):
     [day] = batches.describe_dates(table).collect()
     assert (day.n_rows, day.n_duration, day.n_files) == (4, 3, 1)
     assert day.fields == sorted(["id", "duration", "Score", "score", "custom.cf_Region", "run_id", "big", "exact", "list", "lead_id"])
+
+
+def test_a_batch_is_written_from_its_own_records_alone(spark, monkeypatch):
+    records = spark.createDataFrame(
+        [(1, T0, '{"id": "a"}'), (2, T0, '{"id": "b", "n": 1}'), (3, T0, '{"id": "c", "n": "1"}'), (4, T0, '{"id": "d"}')],
+        "run_id bigint, started_at timestamp, text string",
+    ).select("run_id", "started_at", F.parse_json("text").alias("el"))
+    dataset = VersionedDataset(spark, fresh_folder(spark, "test"), batches.OWN)
+    write, read = dataset.write, []
+    monkeypatch.setattr(dataset, "write", lambda rows: read.append(set(rows.inputFiles())) or write(rows))
+    batches.land_batches(dataset, records)
+    assert len(read) == 3 and all(read) and len(set.union(*read)) == sum(map(len, read))
+    assert sorted((r.run_id, r.id) for r in dataset.read().collect()) == [(1, "a"), (2, "b"), (3, "c"), (4, "d")]
