@@ -30,6 +30,7 @@ from sluice.sources.archive import Archive
 
 OWN = T.StructType([T.StructField("run_id", T.LongType()), T.StructField("ingest_ts_utc", T.TimestampType()), T.StructField(PARTITION, T.DateType())])
 LANDINGS_AT_ONCE = 4
+COLUMN_TYPES = ["string", "boolean", "bigint", "double", "variant"]
 
 
 def column_name(field: str) -> str:
@@ -64,8 +65,11 @@ def batch_types(records: DataFrame) -> DataFrame:
     """
     values = records.where(J.is_object("el")).select("run_id", F.explode(J.entries("el")).alias("field", "v"))
     kinds = values.where(~F.col("field").isin(*STAMP_FIELDS)).select("run_id", "field", _value_type(F.col("v")).alias("kind")).where("kind IS NOT NULL")
-    fields = kinds.groupBy("run_id", "field").agg(F.min("kind").alias("low"), F.max("kind").alias("high"))
-    kind = F.when(F.col("low") == F.col("high"), F.col("low")).otherwise("variant")
+    # As numbers, types are aggregated by hashing; text would have every value of every record sorted.
+    names = F.array(*map(F.lit, COLUMN_TYPES))
+    numbered = kinds.select("run_id", "field", F.array_position(names, F.col("kind")).alias("n"))
+    fields = numbered.groupBy("run_id", "field").agg(F.min("n").alias("low"), F.max("n").alias("high"))
+    kind = F.when(F.col("low") == F.col("high"), F.element_at(names, F.col("low").cast("int"))).otherwise("variant")
     return fields.groupBy("run_id").agg(F.array_sort(F.collect_list(F.struct("field", kind.alias("kind")))).alias("types"))
 
 

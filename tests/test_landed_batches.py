@@ -140,3 +140,11 @@ def test_a_batch_is_written_from_its_own_records_alone(spark, monkeypatch):
     batches.land_batches(dataset, records)
     assert len(read) == 3 and all(read) and len(set.union(*read)) == sum(map(len, read))
     assert sorted((r.run_id, r.id) for r in dataset.read().collect()) == [(1, "a"), (2, "b"), (3, "c"), (4, "d")]
+
+
+def test_numbers_keep_their_fraction_in_a_mixed_batch(spark):
+    texts = [str(n) if n % 3 else f"{n}.0" for n in range(100, 400)]
+    body = '{"data": [%s]}' % ", ".join(f'{{"id": "a{i}", "duration": {text}}}' for i, text in enumerate(texts))
+    folder = build(spark, ingest_runs=[run(1)], activity_responses=[(1, 1, "A", 0, 1, 200, None, body, T0)])
+    got = {r.id: r.duration for r in batches.read_with_drift(spark, folder).collect()}
+    assert got == {f"a{i}": text for i, text in enumerate(texts)}
