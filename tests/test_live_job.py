@@ -75,3 +75,20 @@ def test_landed_files_are_bounded_and_lose_no_row(spark):
     for dataset, cap, total in (("activities", 10_000, 15_003), ("leads", 1_000, 1_001)):
         rows = [r.file_rows for r in files if r.dataset == dataset]
         assert sum(rows) == total and 0 < min(rows) and max(rows) <= cap
+
+
+def test_recorded_walks_are_answered_in_one_stream(spark, capsys):
+    more = page([{"id": "a2", "activity_at": "2026-03-02T00:00:00Z"}], has_more=True)
+    activities = [act(10 * i + 1, f"L{i}", 1, page([{"id": "a1"}]), cursor="2026-03-02T00:00:00Z") for i in range(300)]
+    activities += [act(10 * i, f"L{i}", 0, more) for i in range(300)]
+    api = RecordedApi(Archive(spark, build(spark, ingest_runs=[run(1)], activity_responses=activities)))
+    # Every second lead is asked for, and one that has no answer.
+    leads = spark.createDataFrame([(1, f"L{i}", 100) for i in [*range(0, 300, 2), 999]], "run_id bigint, lead_id string, activity_page_size int")
+    pages = api.activities(leads)
+    answered = sorted((r.lead_id, r.page_no, r.response_id) for r in pages.where("status = 200").collect())
+    assert answered == sorted((f"L{i}", k, 10 * i + k) for i in range(0, 300, 2) for k in (0, 1))
+    assert [(r.lead_id, r.error) for r in pages.where("status <> 200").collect()] == [("L999", "status 0")]
+    # A Python call for each walk would cost far more than the walk itself.
+    capsys.readouterr()
+    pages.explain()
+    assert "CoGroup" not in capsys.readouterr().out
