@@ -232,6 +232,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, si
     classes = sets.where("n > 0").groupBy(*equal).agg(F.min("id").alias("a"), F.first("tokens").alias("tokens"))
 
     rows = classes.select("a", F.col("n").cast("int").alias("n"), F.posexplode("tokens").alias("at", "token"))
+    # Dealt by token once, for the count and for the join with it.
+    rows = rows.repartition("token")
     shared = rows.groupBy("token").agg(F.count(F.lit(1)).alias("docs"), F.min(F.struct("a", "n", "at")).alias("hub")).where("docs > 1")
     rows = written(rows.join(shared.drop("docs"), "token"), "tokens")
 
