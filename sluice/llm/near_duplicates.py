@@ -8,13 +8,17 @@ several global token orders:
 2. Shingles are ordered by how common they are, rare ones first. Sets that are
    similar enough must share ``SHARED`` tokens among the first few of each, so
    only those few tokens are joined on.
-3. Pairs that share them are tried under further orders, which break ties
+3. Each set has a sketch of a thousand bits. The bits in which two sketches differ
+   are a lower bound for the shingles that only one of the sets has, so pairs
+   that differ in too many bits drop out without their sets being fetched.
+4. The pairs left are tried under further orders, which break ties
    among equally common shingles in other ways. Only pairs that pass all orders
-   have their whole sets fetched and compared.
+   have their whole sets compared.
 
 A group of thousands of near copies would make millions of pairs. So every
-document is first paired only with one other document for each token, the one with the
-least id. The links found join most of a group at once. Copies that are not quite
+document is first paired only with one other document for each token, the one that shares
+the most tokens with others. That is mostly the original of the copies, whatever its id, so the
+links found join most of a group at once. Copies that are not quite
 similar enough to that document stay in components of their own; such a family is compared in
 blocks inside tasks, under the same orders, so that its pairs are never written out. Then
 only pairs between different components and families are left to try, and none of those is left out.
@@ -47,6 +51,10 @@ SHARED = 3
 ORDERS = 3
 #: Shingles in one of the blocks that a family is dealt into.
 BLOCK = 1 << 18
+#: 64-bit integers in the sketch of a set; a power of two.
+SKETCH = 16
+#: A smaller set counts as this many shingles in a block, which bounds the number of sets there.
+_LEAST = 128
 
 _U = np.uint64
 _IS_WORD = np.array([b != 32 and not 9 <= b <= 13 for b in range(256)])
@@ -92,13 +100,32 @@ def _prefix_size(n: np.ndarray, similarity: int) -> np.ndarray:
     return np.minimum(n, n - -(-similarity * n // 100) + SHARED)
 
 
+def sketches(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """A row of bits for each sorted set: whether an odd number of its shingles falls on the bit.
+
+    Each shingle that only one of two sets has changes one bit, so the sets differ in at least as many shingles as bits.
+    """
+    width = _U(SKETCH.bit_length() - 1)
+    bits = np.zeros((len(first) - 1, SKETCH), _U)
+    if len(shingles):
+        at = np.repeat(np.arange(len(bits)), np.diff(first)) * SKETCH + (shingles >> (_U(64) - width)).astype(np.int64)
+        new = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
+        bits.ravel()[at[new]] = np.bitwise_xor.reduceat(_U(1) << ((shingles >> (_U(58) - width)) & _U(63)), new)
+    return bits.view(np.int64)
+
+
+def _may_be_similar(n, m, differing, similarity: int):
+    """Whether sets of sizes n and m whose sketches differ in so many bits can be similar enough."""
+    return differing * (100 + similarity) <= (n + m) * (100 - similarity)
+
+
 def _needed(a, b, similarity: int):
     """The least overlap, times (100 + similarity), of sets of sizes a and b that are similar enough."""
     return similarity * (a + b)
 
 
 def _prefixes(documents: DataFrame, words: int, similarity: int, common) -> DataFrame:
-    """Size, digest and first tokens of each document's set."""
+    """Size, digest, sketch and first tokens of each document's set."""
 
     def cut(batches):
         levels = common.value
@@ -113,10 +140,12 @@ def _prefixes(documents: DataFrame, words: int, similarity: int, common) -> Data
                 sums = [np.add.reduceat(np.append(mix(shingles + _U(s)), _U(0)), first[:-1]) * (n > 0) for s in (1, 2)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(texts.first, len(texts)), pa.array(n), *(pa.array(x.view(np.int64)) for x in sums),
+                     list_array(pa.array(sketches(shingles, first).ravel()), np.full(len(n), SKETCH)),
                      list_array(pa.array(shingles[order][inside].view(np.int64)), np.bincount(text[inside], minlength=len(n)))],
-                    ["id", "n", "digest_a", "digest_b", "tokens"])
+                    ["id", "n", "digest_a", "digest_b", "sketch", "tokens"])
 
-    return documents.select("doc_id", "text").mapInArrow(cut, "id bigint, n bigint, digest_a bigint, digest_b bigint, tokens array<bigint>")
+    return documents.select("doc_id", "text").mapInArrow(
+        cut, "id bigint, n bigint, digest_a bigint, digest_b bigint, sketch array<bigint>, tokens array<bigint>")
 
 
 def _verify(pairs: DataFrame, documents: DataFrame, words: int, similarity: int, common, orders: range) -> DataFrame:
@@ -157,6 +186,47 @@ def _verify(pairs: DataFrame, documents: DataFrame, words: int, similarity: int,
     return both(close, ["shingles"]).select("a", "b", "shingles_a", "shingles_b").mapInArrow(check, "a bigint, b bigint")
 
 
+def _likely(pairs: DataFrame, sketched: DataFrame, similarity: int) -> DataFrame:
+    """The pairs (a, b) whose sketches leave room for sets that are similar enough."""
+    side = lambda name: sketched.select(*(F.col(c).alias(f"{c}_{name}") for c in sketched.columns)).withColumnRenamed(f"a_{name}", name)
+    differing = functools.reduce(operator.add, [F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH)])
+    both = pairs.join(side("a"), "a").join(side("b"), "b")
+    return both.where(_may_be_similar(F.col("n_a"), F.col("n_b"), differing, similarity)).select("a", "b").distinct()
+
+
+def _with_partners(members: DataFrame, sketched: DataFrame, similarity: int, block: int) -> DataFrame:
+    """The members whose sketch leaves room for a link to another component ``c`` of their ``family``.
+
+    A family is dealt into blocks, and every two blocks are compared by themselves.
+    """
+
+    def compare(batches):
+        for batch in batches:
+            found = [np.zeros(0, np.int64)]
+            for row in range(len(batch)):
+                (a, c, n, x), (b, d, m, y) = ((*(v.to_numpy() for v in (a, c, n)), sketch.flatten().to_numpy().reshape(-1, SKETCH))
+                                              for side in batch.columns for a, c, n, sketch in [side[row].values.flatten()])
+                differing = np.zeros((len(a), len(b)), np.int64)
+                for k in range(SKETCH):
+                    differing += np.bitwise_count((x[:, None, k] ^ y[:, k]).view(_U))
+                likely = (c[:, None] != d) & _may_be_similar(n[:, None], m, differing, similarity)
+                found += [a[likely.any(axis=1)], b[likely.any(axis=0)]]
+            yield pa.RecordBatch.from_arrays([pa.array(np.unique(np.concatenate(found)))], ["a"])
+
+    mixed = members.groupBy("family").agg(F.min("c").alias("low"), F.max("c").alias("high"), F.count(F.lit(1)).alias("size")).where("low < high")
+    rows = members.select("a", "c", "family").join(mixed.select("family", "size"), "family").join(sketched, "a")
+    packs = written(rows.withColumn("part", F.pmod(F.xxhash64("a"), F.ceil(F.col("size") * _LEAST / block)))
+                    .groupBy("family", "part").agg(F.collect_list(F.struct("a", "c", "n", "sketch")).alias("own")), "sketches")
+    found = _pairs_of_blocks(packs).mapInArrow(compare, "a bigint").distinct()
+    return written(members.join(found, "a", "left_semi"), "members")
+
+
+def _pairs_of_blocks(packs: DataFrame) -> DataFrame:
+    x, y = packs.alias("x"), packs.alias("y")
+    pairs = x.join(y, (F.col("x.family") == F.col("y.family")) & (F.col("x.part") <= F.col("y.part")))
+    return pairs.select(F.col("x.own").alias("left"), F.col("y.own").alias("right"))
+
+
 def _within_families(members: DataFrame, documents: DataFrame, words: int, similarity: int, common, block: int) -> DataFrame:
     """Links (a, b) that join components ``c`` of the same ``family``.
 
@@ -198,15 +268,13 @@ def _within_families(members: DataFrame, documents: DataFrame, words: int, simil
                     links.append(connecting(linked, a[i], b[j]))
             yield pa.RecordBatch.from_arrays([pa.array(column) for column in np.concatenate(links).T], ["a", "b"])
 
-    mixed = members.groupBy("family").agg(F.min("c").alias("low"), F.max("c").alias("high"), F.sum("n").alias("total")).where("low < high")
+    mixed = members.groupBy("family").agg(F.min("c").alias("low"), F.max("c").alias("high"), F.sum(F.greatest("n", F.lit(_LEAST))).alias("total")).where("low < high")
     members = written(members.join(mixed.select("family", "total"), "family").select("a", "c", "family", "total"), "members")
     texts = documents.select("doc_id", "text").join(members.select(F.col("a").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     found = written(texts.mapInArrow(sets, "a bigint, shingles array<bigint>"), "sets")
     packs = written(members.join(found, "a").withColumn("part", F.pmod(F.xxhash64("a"), F.ceil(F.col("total") / block)))
                     .groupBy("family", "part").agg(F.collect_list(F.struct("a", "c", "shingles")).alias("own")), "families")
-    x, y = packs.alias("x"), packs.alias("y")
-    pairs = x.join(y, (F.col("x.family") == F.col("y.family")) & (F.col("x.part") <= F.col("y.part")))
-    return pairs.select(F.col("x.own").alias("left"), F.col("y.own").alias("right")).mapInArrow(compare, "a bigint, b bigint")
+    return _pairs_of_blocks(packs).mapInArrow(compare, "a bigint, b bigint")
 
 
 def _overlap(x: np.ndarray, y: np.ndarray) -> int:
@@ -234,26 +302,33 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, si
     rows = classes.select("a", F.col("n").cast("int").alias("n"), F.posexplode("tokens").alias("at", "token"))
     # Dealt by token once, for the count and for the join with it.
     rows = rows.repartition("token")
-    shared = rows.groupBy("token").agg(F.count(F.lit(1)).alias("docs"), F.min(F.struct("a", "n", "at")).alias("hub")).where("docs > 1")
-    rows = written(rows.join(shared.drop("docs"), "token"), "tokens")
+    # Asking for whole rows on both sides lets Spark read the same shuffle twice.
+    own = F.struct("a", "n", "at")
+    shared = rows.groupBy("token").agg(F.count(F.lit(1)).alias("docs"), F.min(own).alias("low"), F.max(own).alias("high")).where("low < high")
+    rows = written(rows.join(shared.select("token", "docs"), "token"), "tokens")
+    # The original of a family of copies shares more of its tokens, and with more others, than any copy does.
+    weights = rows.groupBy("a").agg(F.sum("docs").alias("weight"))
+    hubs = rows.join(weights, "a").groupBy("token").agg(F.max(F.struct("weight", "a", "n", "at")).alias("hub"))
 
     # The first SHARED common tokens of similar sets leave room for the overlap they need.
     room = lambda x, y: (F.least(x["n"] - x["at"], y["n"] - y["at"]) + SHARED - 1) * (100 + similarity) >= _needed(x["n"], y["n"], similarity)
     enough = lambda df: df.groupBy("a", "b").agg(F.count(F.lit(1)).alias("count")).where(F.col("count") >= SHARED)
     hub = F.col("hub")
-    own = F.struct("n", "at")
-    near = written(enough(rows.where(room(own, hub)).select("a", hub["a"].alias("b"))), "stars")
-    links = written(_verify(near.where("a != b").select("a", "b"), documents, shingle_words, similarity, common, range(1, ORDERS)), "links")
+    near = written(enough(rows.join(hubs, "token").where(room(own, hub)).select("a", hub["a"].alias("b"))), "stars")
+    sketched = sets.where("n > 0").select(F.col("id").alias("a"), "n", "sketch")
+    likely = lambda pairs: written(_likely(pairs, sketched, similarity), "likely")
+    links = written(_verify(likely(near.where("a != b").select("a", "b")), documents, shingle_words, similarity, common, range(1, ORDERS)), "links")
 
     # A document belongs to the family of the one that it shares the most first tokens with, which may be itself.
     family = near.groupBy("a").agg(F.max_by("b", F.struct("count", F.bitwise_not("b"))).alias("family"))
     family = written(classes.select("a", "n").join(family, "a").select("a", "n", "family"), "families")
     in_component = lambda rows, links: rows.join(components(links).withColumnRenamed("id", "a"), "a", "left").withColumn(
         "c", F.coalesce("component", "a")).drop("component")
-    within = _within_families(in_component(family, links), documents, shingle_words, similarity, common, block)
+    members = _with_partners(in_component(family, links), sketched, similarity, block)
+    within = _within_families(members, documents, shingle_words, similarity, common, block)
     links = written(links.union(within), "links")
 
-    placed = in_component(rows.drop("hub").join(family.select("a", "family"), "a", "left").withColumn("family", F.coalesce("family", "a")), links)
+    placed = in_component(rows.drop("docs").join(family.select("a", "family"), "a", "left").withColumn("family", F.coalesce("family", "a")), links)
     mixed = placed.groupBy("token").agg(
         F.min("c").alias("low"), F.max("c").alias("high"), F.min("family").alias("first"), F.max("family").alias("last"))
     left = written(placed.join(mixed.where("low < high AND first < last").select("token"), "token"), "tokens")
@@ -262,7 +337,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, si
     first = F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at")) * (100 + similarity) >= _needed(F.col("x.n"), F.col("y.n"), similarity)
     rest = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.c") < F.col("y.c")) & (F.col("x.family") != F.col("y.family")) & first)
     pairs = written(rest.select(F.col("x.a").alias("a"), F.col("y.a").alias("b")).distinct(), "pairs")
-    joined = components(links.union(_verify(pairs, documents, shingle_words, similarity, common, range(ORDERS))))
+    joined = components(links.union(_verify(likely(pairs), documents, shingle_words, similarity, common, range(ORDERS))))
 
     members = sets.join(classes.drop("tokens").withColumnRenamed("a", "class"), equal, "left")
     placed = members.join(joined.withColumnRenamed("id", "class"), "class", "left")

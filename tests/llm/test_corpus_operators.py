@@ -6,12 +6,14 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from sluice.llm import class_model, near_duplicates, quality_net, repeated_passages
 from sluice.llm.links import components
+from sluice.session import written
 from tests.llm.conftest import WORD, lower, prose
 
 
@@ -56,6 +58,40 @@ def test_near_duplicate_groups(spark, documents, texts, words, similarity, block
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == want
 
 
+def test_the_original_joins_its_copies_whatever_its_id(spark, monkeypatch):
+    """Copies with a change each are like the original, but not like each other; few pairs may be left to try."""
+    r = random.Random(3)
+    base = [f"w{r.random()}" for _ in range(300)]
+    edited = [[f"{k}new{i}" if i % 37 == k % 37 else w for i, w in enumerate(base)] for k in range(37)]
+    counts = {}
+
+    def noted(df, name):
+        out = written(df, name)
+        counts.setdefault(name, []).append(out.count())
+        return out
+
+    monkeypatch.setattr(near_duplicates, "written", noted)
+    for original in (0, 99):
+        counts.clear()
+        rows = [(original, " ".join(base)), *((k + 1, " ".join(words)) for k, words in enumerate(edited))]
+        got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), 3, 82, counters=1 << 12).collect()
+        assert {x.component_id for x in got} == {min(original, 1)}
+        assert counts["links"][0] == len(edited)
+        assert counts["pairs"] == [0]
+
+
+def test_sketches_never_differ_more_than_sets():
+    r = np.random.default_rng(4)
+    pool = np.unique(r.integers(0, 2**64, 4_000, np.uint64))
+    sets = [np.sort(r.choice(pool, n, replace=False)) for n in (0, 1, 5, 0, 300, 3_000, 3_900)]
+    rows = near_duplicates.sketches(np.concatenate(sets), np.cumsum([0, *map(len, sets)]))
+    for x, a in zip(sets, rows, strict=True):
+        for y, b in zip(sets, rows, strict=True):
+            differing = int(np.bitwise_count((a ^ b).view(np.uint64)).sum())
+            assert differing <= len(np.setxor1d(x, y))
+            assert differing > 0 or len(x) == len(y)
+
+
 def test_long_chain_is_one_component(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 91), (91, 91)], "a bigint, b bigint")
     assert {r.id: r.component for r in components(chain).collect()} == {**dict.fromkeys(range(41), 0), 90: 90, 91: 90}
